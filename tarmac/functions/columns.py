@@ -53,7 +53,7 @@ def valid_ymd_date(text: Column) -> Column:
     """The DATE written as exactly `yyyy-mm-dd` in `text`, else NULL."""
     return F.when(
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(text, F.lit("yyyy-MM-dd")),
+        F.try_to_date(text, "yyyy-MM-dd"),
     )
 
 
