@@ -5,6 +5,7 @@ from tarmac.functions.columns import (
     delay_label,
     flight_date_from_id,
     hash_below,
+    hash_cutoff,
     keyed_hash,
     landing_period,
     percent_of,
@@ -16,6 +17,7 @@ __all__ = [
     "delay_label",
     "flight_date_from_id",
     "hash_below",
+    "hash_cutoff",
     "keyed_hash",
     "landing_period",
     "percent_of",

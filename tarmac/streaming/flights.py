@@ -20,8 +20,8 @@ PREDICTION_SCHEMA = "file string, line_no bigint, _id string, label double, pred
 
 def line_stream(spark: SparkSession, source: str, schema: str = FLIGHT_LINES_SCHEMA,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing rows streamed from Parquet files under `source` (a folder or glob)."""
-    reader = spark.readStream.schema(schema)
+    """Landing rows streamed from Parquet files under `source` (a folder, nested or not, or a glob)."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
