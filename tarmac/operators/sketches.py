@@ -11,6 +11,7 @@ are merged with a grouped sum in Spark; only k rows per task are shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,17 +38,18 @@ def _summaries(column: str, k: int):
     return run
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Keys with more than `share` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tolerance: float = 0.0005) -> DataFrame:
+    """Keys with more than `share` of all rows, with counts estimated within tolerance*N.
 
-    Estimates undercount by at most N/(k+1).  Every key above share*N is
-    reported; a key is reported only if its estimate exceeds
-    share*N - N/(k+1), so none below that bound appears.  Returns (key, est, n).
+    Each task keeps k = ceil(1/tolerance) counters, so estimates undercount
+    by at most N/(k+1) < tolerance*N.  A key is reported when its estimate
+    exceeds (share - tolerance)*N: every key above share*N is reported, and
+    none at or below (share - tolerance)*N.  Returns (key, est).
     """
+    k = math.ceil(1.0 / tolerance)
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summaries(column, k), _SUMMARY_SCHEMA)
     merged = parts.groupBy("is_total", "key").agg(F.sum("c").alias("c"))
     n = merged.where("is_total").select(F.sum("c")).scalar()
-    slack = n / F.lit(float(k + 1))
-    return merged.where(~F.col("is_total") & (F.col("c") > n * F.lit(share) - slack)).select(
+    return merged.where(~F.col("is_total") & (F.col("c") > n * F.lit(share - tolerance))).select(
         F.col("key"), F.col("c").cast("bigint").alias("est")
     )

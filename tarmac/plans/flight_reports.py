@@ -11,7 +11,7 @@ from tarmac.operators.explore import known
 from tarmac.operators.sampling import bernoulli_sample, with_label
 from tarmac.operators.upsert import FlightTable, ingest_files, newest_per_id
 from tarmac.session import new_run_dir, read_table
-from tarmac.sources.flight_json import FIELD_NAMES, FLIGHT_FIELDS, flight_quarantine, flight_records, flight_schema
+from tarmac.sources.flight_json import FIELD_NAMES, FLIGHT_FIELDS, flight_quarantine, flight_records
 from tarmac.sources.sinks import write_csv
 
 TRAIN, TEST = "jan_feb", "mar_apr"
@@ -88,15 +88,15 @@ def flight_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 def flight_files_to_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Both periods appended, ids included, written as a CSV folder with a header.
 
-    Returns the rows read back from the written files.
+    NULL is written as an empty field and an empty string as "".  Returns
+    the rows written (Spark's CSV reader would read both back as NULL).
     """
     out = out or f"{new_run_dir(spark, 'flight-csv')}/flights.csv"
     fl = flights(spark, folder)
     merged = fl.where(F.col("period") == TRAIN).select(*FIELD_NAMES).unionAll(
         fl.where(F.col("period") == TEST).select(*FIELD_NAMES))
     write_csv(merged, out)
-    return spark.read.schema(flight_schema()).option("header", True).option("nullValue", "") \
-        .option("mode", "FAILFAST").csv(out)
+    return merged
 
 
 def describe_flight_columns(spark: SparkSession, folder: str) -> DataFrame:
