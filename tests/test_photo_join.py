@@ -4,10 +4,13 @@ import os
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import lines_df, plan_text
+
+JOB_FAILED = (PySparkException, Py4JJavaError)
 from tarmac.operators.joins import skew_join
 from tarmac.plans.photo_reports import join_to_tsv, photo_join
 from tarmac.sources.delimited import DROP, FAIL, parse_posts, parse_times, post_quarantine, time_quarantine
@@ -47,7 +50,7 @@ def test_keys_are_exact_text(spark):
 def test_malformed_lines_fail_or_drop(spark):
     bad_posts = ["", "u,2", "u,2,f,", "u,2,f,9"]
     assert _join(spark, bad_posts, ["2,t"], DROP) == [("2", "t", "9")]
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         _join(spark, bad_posts, ["2,t"], FAIL)
     reasons = {r["line_no"]: r["reason"] for r in post_quarantine(_posts(spark, bad_posts)).collect()}
     assert reasons == {1: "too_few_fields", 2: "too_few_fields", 3: "empty_likes"}
@@ -81,12 +84,12 @@ def test_tsv_is_sorted_by_bytes_and_refuses_existing_path(spark, workdir):
     join_to_tsv(spark, _posts(spark, posts), _times(spark, times), out)
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     assert text.splitlines() == ["007\tc\t3", "10\tb\t2", "2\ta\t1", "7\td\t4"]
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         join_to_tsv(spark, _posts(spark, posts), _times(spark, times), out)
 
 
 def test_tsv_rejects_tab_in_value(spark, workdir):
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED):
         join_to_tsv(spark, _posts(spark, ["u,1,f,2"]), _times(spark, ["1,a\tb"]), os.path.join(workdir, "x.tsv"))
 
 
