@@ -177,55 +177,75 @@ def _number(x: float) -> str:
     return repr(float(x))
 
 
+def leaf_of(nodes: list[TreeNode], features: Column) -> Column:
+    """The id of the leaf a feature array falls into, as one nested CASE expression.
+
+    Each row is routed with at most depth comparisons, exactly as the tree
+    routes it: left when the slot's value is at or below the threshold.
+    """
+    children: dict[int, list[TreeNode]] = {}
+    for n in nodes:
+        if n.parent_id is not None:
+            children.setdefault(n.parent_id, []).append(n)
+
+    def route(n: TreeNode) -> Column:
+        if n.is_leaf:
+            return F.lit(n.node_id)
+        left = next(c for c in children[n.node_id] if c.went_left)
+        right = next(c for c in children[n.node_id] if not c.went_left)
+        return F.when(features[n.feature_idx] <= F.lit(n.threshold), route(left)).otherwise(route(right))
+
+    root = next(n for n in nodes if n.parent_id is None)
+    return route(root)
+
+
 def rule_table(spark: SparkSession, nodes: list[TreeNode], names: dict[int, str], first_numeric: int,
                scored: DataFrame) -> DataFrame:
     """Readable rules per node, counted over `scored` rows (label, features array).
 
-    A node's rule is the AND of the conditions from the root.  All node
-    counts come from one aggregation pass over the scored rows, two
-    conditional counts per node.
+    A node's condition is the test from its parent ('dist <= 812.5',
+    'carrier_encoded_XY = 0') and its rule the AND of the conditions from the
+    root.  Rows are routed to leaves in one pass and counted per leaf; a
+    node's counts are the sums over the leaves below it (a table of at most
+    nodes x depth pairs built from the model).
     """
     by_id = {n.node_id: n for n in nodes}
     text: dict[int, str | None] = {}
-    test: dict[int, Column] = {}
     for n in nodes:
         if n.parent_id is None:
-            text[n.node_id], test[n.node_id] = None, F.lit(True)
+            text[n.node_id] = None
             continue
         p = by_id[n.parent_id]
-        value = F.col("features")[p.feature_idx]
         name = names.get(p.feature_idx, f"feature_{p.feature_idx}")
         if p.feature_idx < first_numeric:
             text[n.node_id] = f"{name} = {0 if n.went_left else 1}"
         else:
             text[n.node_id] = f"{name} {'<=' if n.went_left else '>'} {_number(p.threshold)}"
-        test[n.node_id] = (value <= F.lit(p.threshold)) if n.went_left else (value > F.lit(p.threshold))
-
-    def rule_of(node_id: int) -> tuple[str | None, Column]:
-        parts, cond, at = [], F.lit(True), node_id
-        while by_id[at].parent_id is not None:
-            parts.append(text[at])
-            cond = cond & test[at]
-            at = by_id[at].parent_id
-        return (" AND ".join(reversed(parts)) if parts else None), cond
-
-    rules = {n.node_id: rule_of(n.node_id) for n in nodes}
-    aggs = []
-    for n in nodes:
-        cond = rules[n.node_id][1]
-        aggs.append(F.count_if(cond).alias(f"r{n.node_id}"))
-        aggs.append(F.count_if(cond & (F.col("label") == 1.0)).alias(f"d{n.node_id}"))
-    counts = scored.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(n.node_id).cast("int").alias("node_id"), F.lit(n.parent_id).cast("int").alias("parent_id"),
-                 F.lit(n.depth).cast("int").alias("depth"), F.lit(text[n.node_id]).cast("string").alias("condition"),
-                 F.lit(rules[n.node_id][0]).cast("string").alias("rule"), F.lit(n.is_leaf).alias("is_leaf"),
-                 F.lit(n.prediction).cast("double").alias("prediction"),
-                 F.col(f"r{n.node_id}").cast("bigint").alias("n_rows"),
-                 F.col(f"d{n.node_id}").cast("bigint").alias("n_delayed"))
-        for n in nodes
-    ])
-    return counts.select(F.inline(rows))
+
+    def ancestors(node_id: int) -> list[int]:
+        chain = [node_id]
+        while by_id[chain[-1]].parent_id is not None:
+            chain.append(by_id[chain[-1]].parent_id)
+        return chain
+
+    def rule_of(node_id: int) -> str | None:
+        parts = [text[a] for a in reversed(ancestors(node_id)) if text[a] is not None]
+        return " AND ".join(parts) if parts else None
+
+    info = spark.createDataFrame(
+        [(n.node_id, n.parent_id, n.depth, text[n.node_id], rule_of(n.node_id), n.is_leaf, n.prediction)
+         for n in nodes],
+        "node_id int, parent_id int, depth int, condition string, rule string, is_leaf boolean, prediction double")
+    under = spark.createDataFrame([(a, n.node_id) for n in nodes if n.is_leaf for a in ancestors(n.node_id)],
+                                  "node_id int, leaf int")
+    per_leaf = scored.select(leaf_of(nodes, F.col("features")).cast("int").alias("leaf"), "label").groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1.0).alias("n_delayed"))
+    per_node = under.join(per_leaf, "leaf").groupBy("node_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_delayed").alias("n_delayed"))
+    return info.join(per_node, "node_id", "left").select(
+        "node_id", "parent_id", "depth", "condition", "rule", "is_leaf", "prediction",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_delayed", F.lit(0)).cast("bigint").alias("n_delayed"))
 
 
 def score(model: DecisionTreeClassificationModel, vectors: DataFrame) -> DataFrame:

@@ -13,7 +13,10 @@ this session, or run the study first.
 
 from __future__ import annotations
 
+import contextlib
+import logging
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,6 +40,14 @@ from tarmac.sources.flight_json import FIELD_NAMES, flight_records
 from tarmac.sources.sinks import write_csv
 
 _STUDIES: dict[tuple[str, str], str] = {}
+log = logging.getLogger("tarmac.delay_study")
+
+
+@contextlib.contextmanager
+def _step(name: str):
+    start = time.monotonic()
+    yield
+    log.info("%s took %.2fs", name, time.monotonic() - start)
 
 
 @dataclass
@@ -94,15 +105,18 @@ def fit_delay_model(spark: SparkSession, train: DataFrame, path: str) -> tuple[D
     Returns the model and the depth table (depth, mean_f1, is_best).
     """
     ds = downsample(train)
-    features.category_dictionary(ds).write.mode("errorifexists").parquet(f"{path}/vocabulary")
-    dictionary = spark.read.parquet(f"{path}/vocabulary")
-    sizes = features.vocabulary_sizes(dictionary)
+    with _step("vocabulary"):
+        features.category_dictionary(ds).write.mode("errorifexists").parquet(f"{path}/vocabulary")
+        dictionary = spark.read.parquet(f"{path}/vocabulary")
+        sizes = features.vocabulary_sizes(dictionary)
     # The vectors are written once and read back: ten tree fits then scan a
     # compact table instead of recomputing parsing, sampling and joins.
-    training_vectors(ds, dictionary, sizes).select("file", "line_no", "_id", "fold", "label", "features") \
-        .write.mode("errorifexists").parquet(f"{path}/train_vectors")
+    with _step("training vectors"):
+        training_vectors(ds, dictionary, sizes).select("file", "line_no", "_id", "fold", "label", "features") \
+            .write.mode("errorifexists").parquet(f"{path}/train_vectors")
     vectors = tree.with_vector(spark.read.parquet(f"{path}/train_vectors")).persist(StorageLevel.MEMORY_AND_DISK)
-    scores, best = tree.cross_validate(vectors)
+    with _step("cross-validation"):
+        scores, best = tree.cross_validate(vectors)
     vectors.unpersist()
     best.write().save(f"{path}/tree")
     depths = tree.depth_table(spark, tree.DEPTH_GRID, scores)
@@ -145,9 +159,11 @@ def study_counts(train: DataFrame) -> DataFrame:
 
 def run_study(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """The whole study over landing lines, writing everything under `out`; returns the summary row."""
-    fl = materialize_flights(spark, lines, f"{out}/flights")
+    with _step("parse flights"):
+        fl = materialize_flights(spark, lines, f"{out}/flights")
     train, test = fl.where(F.col("period") == TRAIN), fl.where(F.col("period") == TEST)
-    write_csv(train.select(*FIELD_NAMES).unionAll(test.select(*FIELD_NAMES)), f"{out}/csv-flights")
+    with _step("export csv"):
+        write_csv(train.select(*FIELD_NAMES).unionAll(test.select(*FIELD_NAMES)), f"{out}/csv-flights")
     reports = {
         "describe": explore.describe_columns(train),
         "top_delays": explore.top_delays(train),
@@ -155,23 +171,26 @@ def run_study(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
         "avg_delay_by_carrier": explore.avg_delay_by_carrier(train),
         "delay_count_by_carrier": explore.delay_count_by_carrier(train),
     }
-    for name, df in reports.items():
-        df.write.mode("errorifexists").parquet(f"{out}/reports/{name}")
-    dm, depths = fit_delay_model(spark, train, f"{out}/model")
-    scored = score_flights(dm, test)
-    scored.select("file", "line_no", "_id", "label", "prediction", "features").write.mode("errorifexists") \
-        .parquet(f"{out}/scored")
-    scored = spark.read.parquet(f"{out}/scored")
-    rules(spark, dm, scored).write.mode("errorifexists").parquet(f"{out}/reports/tree_rules")
-    f1 = tree.f1_report(scored).first()
-    best_depth = depths.where("is_best").first()["depth"]
-    summary = study_counts(train).select(
-        F.col("n_train").cast("bigint"), F.col("n_eligible").cast("bigint"), F.col("n_downsampled").cast("bigint"),
-        F.col("n_delayed").cast("bigint"), F.lit(int(best_depth)).alias("best_depth"),
-        F.lit(int(f1["n"])).cast("bigint").alias("n_scored"),
-        F.lit(f1["weighted_f1"]).cast("double").alias("weighted_f1"),
-    )
-    summary.write.mode("errorifexists").parquet(f"{out}/summary")
+    with _step("exploration reports"):
+        for name, df in reports.items():
+            df.write.mode("errorifexists").parquet(f"{out}/reports/{name}")
+    with _step("fit model"):
+        dm, depths = fit_delay_model(spark, train, f"{out}/model")
+    with _step("score test set"):
+        score_flights(dm, test).write.mode("errorifexists").parquet(f"{out}/scored")
+        scored = spark.read.parquet(f"{out}/scored")
+    with _step("rule table"):
+        rules(spark, dm, scored).write.mode("errorifexists").parquet(f"{out}/reports/tree_rules")
+    with _step("summary"):
+        f1 = tree.f1_report(scored).first()
+        best_depth = depths.where("is_best").first()["depth"]
+        summary = study_counts(train).select(
+            F.col("n_train").cast("bigint"), F.col("n_eligible").cast("bigint"),
+            F.col("n_downsampled").cast("bigint"), F.col("n_delayed").cast("bigint"),
+            F.lit(int(best_depth)).alias("best_depth"), F.lit(int(f1["n"])).cast("bigint").alias("n_scored"),
+            F.lit(f1["weighted_f1"]).cast("double").alias("weighted_f1"),
+        )
+        summary.write.mode("errorifexists").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 

@@ -10,7 +10,7 @@ from tarmac.operators import explore
 from tarmac.operators.explore import known
 from tarmac.operators.sampling import bernoulli_sample, with_label
 from tarmac.operators.upsert import FlightTable, ingest_files, newest_per_id
-from tarmac.session import new_run_dir, read_table
+from tarmac.session import new_run_dir, read_table, spread
 from tarmac.sources.flight_json import FIELD_NAMES, FLIGHT_FIELDS, flight_quarantine, flight_records
 from tarmac.sources.sinks import write_csv
 
@@ -18,7 +18,8 @@ TRAIN, TEST = "jan_feb", "mar_apr"
 
 
 def flight_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "flight_lines")
+    """The landing lines, spread over the cores before JSON parsing."""
+    return spread(read_table(spark, folder, "flight_lines"))
 
 
 def flights(spark: SparkSession, folder: str) -> DataFrame:

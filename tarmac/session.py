@@ -16,6 +16,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its files yield fewer partitions.
+
+    A table stored as one large row group is read by one task; before a
+    CPU-heavy step such as JSON parsing, a round-robin repartition puts every
+    core to work.  Inputs made of many files already have enough partitions
+    and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, models and checkpoints written by jobs.
 
