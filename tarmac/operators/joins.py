@@ -20,7 +20,9 @@ SALT_BUCKETS = 32
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Keys holding more than `share` of the rows: at most 1/share of them."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    # The total comes from the per-key counts, so Spark reuses their shuffle
+    # instead of scanning the input again.
+    total = counts.select(F.sum("_c")).scalar()
     return counts.where(F.col("_c") > total * F.lit(share)).select(F.col(key).alias("_hot_key"))
 
 

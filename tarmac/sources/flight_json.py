@@ -110,20 +110,29 @@ def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_
         fields.append(value.alias(name))
         if kind != "string":
             bad = bad | (F.col(f"_r.{name}").isNotNull() & value.isNull())
-    return staged.select(
-        *keep,
+    # The parsed fields leave through a generator (a one-element inline):
+    # Catalyst cannot push a later filter on them below it, which would copy
+    # the parse into the filter and ahead of any repartitioning.  Filters on
+    # the kept raw columns (file, line_no, ...) still reach the scan.
+    parsed = F.struct(
         *fields,
-        "_not_json",
+        F.col("_not_json"),
         (~F.col("_not_json") & F.coalesce(bad, F.lit(False))).alias("_bad_type"),
-        "line",
+        F.col("line"),
     )
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 def flight_records(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no", "received_at")) -> DataFrame:
-    """Parsed flight records with `keep` columns, the period and the 12 fields."""
-    parsed = parse_flight_lines(lines, keep)
-    period = [landing_period("file").alias("period")] if "file" in keep else []
-    return parsed.select(*keep, *period, *FIELD_NAMES)
+    """Parsed flight records with `keep` columns, the period (from the file path) and the 12 fields.
+
+    The period is derived before parsing, so a filter on it runs ahead of the
+    JSON parse.
+    """
+    if "file" in keep:
+        lines = lines.withColumn("period", landing_period("file"))
+        keep = keep + ("period",)
+    return parse_flight_lines(lines, keep).select(*keep, *FIELD_NAMES)
 
 
 def quarantine_reason() -> Column:
