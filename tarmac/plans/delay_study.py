@@ -52,13 +52,27 @@ def _step(name: str):
 
 @dataclass
 class DelayModel:
-    """A tuned tree with the vocabularies it was trained with."""
+    """The fitted recipe: vocabularies, feature layout and tuned tree, applied alike to any period.
+
+    Training and scoring rows go through the same steps (label, eligibility,
+    category indexes from the training vocabulary, one-hot blocks, assembled
+    vector, tree), so a saved model scores new files exactly as it was
+    trained.
+    """
 
     path: str
     model: DecisionTreeClassificationModel
     dictionary: DataFrame
     sizes: dict[str, int]
 
+    def vectors(self, flights: DataFrame) -> DataFrame:
+        """Scorable rows of `flights` with label, feature array and ML vector."""
+        return tree.with_vector(scorable(flights, self.dictionary, self.sizes))
+
+    def transform(self, flights: DataFrame) -> DataFrame:
+        """Scorable rows of `flights` with their prediction."""
+        return tree.score(self.model, self.vectors(flights))
+
     @property
     def tree_path(self) -> str:
         return f"{self.path}/tree"
@@ -133,8 +147,7 @@ def load_delay_model(spark: SparkSession, path: str) -> DelayModel:
 
 def score_flights(dm: DelayModel, test: DataFrame) -> DataFrame:
     """file, line_no, _id, label, prediction, features for every scorable row."""
-    vec = tree.with_vector(scorable(test, dm.dictionary, dm.sizes))
-    return tree.score(dm.model, vec).select("file", "line_no", "_id", "label", "prediction", "features")
+    return dm.transform(test).select("file", "line_no", "_id", "label", "prediction", "features")
 
 
 def rules(spark: SparkSession, dm: DelayModel, scored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.functions import delay_label, flight_date_from_id
 from tarmac.operators.upsert import FlightTable
 from tarmac.plans.delay_study import load_delay_model, score_flights, unscorable
-from tarmac.sources.flight_json import flight_records, parse_flight_lines, quarantine_reason
+from tarmac.sources.flight_json import flight_records, parse_flight_lines, split_quarantine
 from tarmac.streaming.sink import BatchSink
 
 FLIGHT_LINES_SCHEMA = "file string, line_no bigint, line string, received_at timestamp_ntz"
@@ -38,11 +38,8 @@ def start_quarantine(lines: DataFrame, out: str, checkpoint: str, trigger: dict
     parsed = parse_flight_lines(lines, ("file", "line_no", "received_at"))
 
     def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        bad = batch.where(F.col("_not_json") | F.col("_bad_type"))
-        return {
-            "good": batch.where(~(F.col("_not_json") | F.col("_bad_type"))).drop("_not_json", "_bad_type", "line"),
-            "quarantine": bad.select("file", "line_no", quarantine_reason().alias("reason"), "line"),
-        }
+        good, bad = split_quarantine(batch)
+        return {"good": good, "quarantine": bad}
 
     return _start(parsed, checkpoint, sink.handler(outputs), trigger)
 
