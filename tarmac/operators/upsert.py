@@ -4,11 +4,17 @@ A version replaces another only when it is newer by (received_at, file,
 line_no), so applying deliveries in any order, or the same one twice, gives
 the same table.  The table lives in one folder:
 
-    log/                 append-only commit log: commit, attempt, unit
-    data/<attempt>/      snapshot written by that attempt
-    quarantine/<attempt>/ lines set aside by that attempt
+    log/                  append-only commit log: commit, attempt, kind, unit
+    data/<attempt>/       a snapshot (every flight) or a delta (the newest
+                          versions within one commit's lines)
+    quarantine/<attempt>/ lines set aside by that commit
 
-A commit writes its snapshot and quarantine under a fresh attempt id, then
+Commits are merge-on-read: a commit writes only its delta, so its cost
+grows with the delivery, not with the table; reading takes the newest
+version per id over the last snapshot and the deltas after it, and every
+`compact_every` commits a commit writes a full snapshot instead.
+
+A commit writes its data and quarantine under a fresh attempt id, then
 appends its log rows in one small write.  Only attempts named in the log
 count, so a run stopped half-way leaves nothing visible, and the units it
 had started (files or stream batches) are applied again by the next run.
@@ -26,7 +32,8 @@ from pyspark.sql import functions as F
 from tarmac.sources.flight_json import FIELD_NAMES, flight_schema, parse_flight_lines, quarantine_reason
 
 TABLE_COLUMNS = FIELD_NAMES + ("received_at",)
-_LOG_SCHEMA = "commit long, attempt string, unit string"
+_LOG_SCHEMA = "commit long, attempt string, kind string, unit string"
+SNAPSHOT, DELTA = "snapshot", "delta"
 
 
 def newest_per_id(records: DataFrame) -> DataFrame:
@@ -45,9 +52,10 @@ def newest_per_id(records: DataFrame) -> DataFrame:
 class FlightTable:
     """A persistent current-flight table in `root` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     def _log(self) -> DataFrame | None:
         try:
@@ -55,16 +63,13 @@ class FlightTable:
         except AnalysisException:
             return None
 
-    def _head(self) -> tuple[int, str | None, list[str]]:
+    def _commits(self) -> list[tuple[int, str, str]]:
+        """(commit, attempt, kind) of every commit, oldest first: one row per commit."""
         log = self._log()
         if log is None:
-            return 0, None, []
-        rows = log.groupBy("commit", "attempt").agg(F.count(F.lit(1)).alias("units")).collect()
-        if not rows:
-            return 0, None, []
-        last = max(rows, key=lambda r: r["commit"])
-        attempts = [r["attempt"] for r in sorted(rows, key=lambda r: r["commit"])]
-        return int(last["commit"]), last["attempt"], attempts
+            return []
+        rows = log.groupBy("commit", "attempt", "kind").agg(F.count(F.lit(1)).alias("units")).collect()
+        return sorted((int(r["commit"]), r["attempt"], r["kind"]) for r in rows)
 
     def applied_units(self) -> DataFrame:
         """Units (file names or stream batch ids) already applied, one row each."""
@@ -73,42 +78,56 @@ class FlightTable:
             return self.spark.createDataFrame([], "unit string")
         return log.select("unit").distinct()
 
-    def _snapshot(self) -> DataFrame:
-        _, attempt, _ = self._head()
-        if attempt is None:
-            schema = flight_schema().add("received_at", "timestamp_ntz").add("file", "string").add("line_no", "long")
+    def _versions(self, commits: list[tuple[int, str, str]]) -> DataFrame:
+        """Versions (fields, received_at, file, line_no) of the last snapshot and later deltas."""
+        schema = flight_schema().add("received_at", "timestamp_ntz").add("file", "string").add("line_no", "long")
+        last = max((i for i, c in enumerate(commits) if c[2] == SNAPSHOT), default=None)
+        live = commits if last is None else commits[last:]
+        if not live:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/data/{attempt}")
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/data/{a}" for _, a, _ in live])
+
+    def _merged(self) -> DataFrame:
+        commits = self._commits()
+        versions = self._versions(commits)
+        # a snapshot read alone already holds one version per id
+        if commits and commits[-1][2] == SNAPSHOT:
+            return versions
+        return newest_per_id(versions)
 
     def current(self) -> DataFrame:
         """The table: the 12 declared fields and received_at of each flight's newest version."""
-        return self._snapshot().select(*TABLE_COLUMNS)
+        return self._merged().select(*TABLE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Every line set aside by committed attempts: file, line_no, reason, line."""
-        _, _, attempts = self._head()
-        paths = [f"{self.root}/quarantine/{a}" for a in attempts]
+        paths = [f"{self.root}/quarantine/{a}" for _, a, _ in self._commits()]
         if not paths:
             return self.spark.createDataFrame([], "file string, line_no long, reason string, line string")
         return self.spark.read.schema("file string, line_no long, reason string, line string").parquet(*paths)
 
     def commit(self, lines: DataFrame, units: list[str]) -> int:
         """Apply landing lines as one commit covering `units`; returns the commit number."""
-        commit, _, _ = self._head()
-        attempt = f"{commit + 1:08d}-{uuid.uuid4().hex[:12]}"
+        commits = self._commits()
+        number = commits[-1][0] + 1 if commits else 1
+        attempt = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+        last = max((i for i, c in enumerate(commits) if c[2] == SNAPSHOT), default=-1)
+        deltas = len(commits) - 1 - last
+        kind = SNAPSHOT if not commits or deltas + 1 >= self.compact_every else DELTA
         parsed = parse_flight_lines(lines, ("file", "line_no", "received_at")).persist(StorageLevel.MEMORY_AND_DISK)
         # Lines with a mistyped field are quarantined for review and still
         # loaded with that field NULL; unreadable lines have no id to load.
         rejected = parsed.where(F.col("_not_json") | F.col("_bad_type")).select(
             "file", "line_no", quarantine_reason().alias("reason"), "line")
         loaded = parsed.select(*FIELD_NAMES, "received_at", "file", "line_no")
-        merged = newest_per_id(self._snapshot().unionByName(loaded))
-        merged.write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}")
+        if kind == SNAPSHOT and commits:
+            loaded = self._versions(commits).unionByName(loaded)
+        newest_per_id(loaded).write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}")
         rejected.write.mode("errorifexists").parquet(f"{self.root}/quarantine/{attempt}")
-        log_rows = [(commit + 1, attempt, u) for u in units]
+        log_rows = [(number, attempt, kind, u) for u in units]
         self.spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         parsed.unpersist()
-        return commit + 1
+        return number
 
 
 def ingest_files(lines: DataFrame, table: FlightTable, files_per_commit: int = 32,

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import lines_df
@@ -50,10 +52,11 @@ def test_newest_version_wins_whatever_the_order(spark):
     assert by_id["AB_2017-01-01_XXA_XXB_0"][FIELD_NAMES.index("depdelay")] is None
 
 
-def test_ingest_resumes_after_stops_and_ignores_repeats(spark, workdir):
+@pytest.mark.parametrize("compact_every", [1, 3, 16])
+def test_ingest_resumes_after_stops_and_ignores_repeats(spark, workdir, compact_every):
     lines = lines_df(spark, _deliveries())
     expected = _expected(spark, lines)
-    table = FlightTable(spark, f"{workdir}/table")
+    table = FlightTable(spark, f"{workdir}/table", compact_every=compact_every)
     made = 0
     while True:
         step = ingest_files(lines, table, files_per_commit=1, max_commits=2)
@@ -87,7 +90,7 @@ def test_interrupted_commit_leaves_nothing_visible(spark, workdir):
     table.commit(lines.where(F.col("file") == first), [first])
     before = sorted(tuple(r) for r in table.current().collect())
     # a snapshot written without its log rows (a run stopped mid-commit) is ignored
-    table._snapshot().limit(1).write.parquet(f"{workdir}/crash/data/99999999-orphan")
+    table.current().limit(1).write.parquet(f"{workdir}/crash/data/99999999-orphan")
     assert sorted(tuple(r) for r in table.current().collect()) == before
     ingest_files(lines, table)
     assert sorted(tuple(r) for r in table.current().collect()) == _expected(spark, lines)
