@@ -210,3 +210,14 @@ def null_profile(flights: DataFrame, fields: tuple[tuple[str, str], ...]) -> Dat
                  F.col(f"{name}__nan").cast("bigint").alias("n_nan"))
         for name, _ in fields
     ])))
+
+
+def delivery_lag(flights: DataFrame) -> DataFrame:
+    """Labelled flights per whole days between flight date and delivery, with their delay rate."""
+    dated = flights.select(
+        F.date_diff(F.to_date("received_at"), flight_date_from_id("_id")).alias("lag_days"),
+        delay_label("depdelay").alias("label"),
+    ).where(F.col("lag_days").isNotNull() & F.col("label").isNotNull())
+    return dated.groupBy("lag_days").agg(
+        F.count(F.lit(1)).alias("n_flights"), F.sum("label").cast("bigint").alias("n_delayed")
+    ).withColumn("delay_rate", F.col("n_delayed") / F.col("n_flights"))

@@ -73,3 +73,15 @@ def approx_distinct_photos(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return posts.groupBy("filter_name").agg(
         F.count(F.lit(1)).alias("n_posts"), F.approx_count_distinct("photo_id", rsd).alias("approx_photos")
     )
+
+
+def time_conflicts(times: DataFrame) -> DataFrame:
+    """Photo ids whose well-formed time lines carry more than one distinct time.
+
+    Each such id multiplies its joined rows; listing them lets the feed be
+    corrected before the join.
+    """
+    return times.groupBy("photo_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("created_dt").alias("n_times"),
+        F.min("created_dt").alias("first_time"), F.max("created_dt").alias("last_time"),
+    ).where(F.col("n_times") >= 2)

@@ -146,8 +146,8 @@ def load_delay_model(spark: SparkSession, path: str) -> DelayModel:
 
 
 def score_flights(dm: DelayModel, test: DataFrame) -> DataFrame:
-    """file, line_no, _id, label, prediction, features for every scorable row."""
-    return dm.transform(test).select("file", "line_no", "_id", "label", "prediction", "features")
+    """file, line_no, _id, carrier, label, prediction, features for every scorable row."""
+    return dm.transform(test).select("file", "line_no", "_id", "carrier", "label", "prediction", "features")
 
 
 def rules(spark: SparkSession, dm: DelayModel, scored: DataFrame) -> DataFrame:
@@ -380,6 +380,19 @@ def batch_score(spark: SparkSession, lines: DataFrame, model_path: str, out: str
     return spark.read.parquet(f"{out}/predictions")
 
 
+def scored_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual versus predicted delay rate per carrier on the scored test period.
+
+    A carrier whose predicted rate is far from its actual rate is one the
+    tuned tree misjudges.
+    """
+    out, _ = _study(spark, folder)
+    scored = spark.read.parquet(f"{out}/scored")
+    return scored.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg("label").alias("actual_rate"),
+        F.avg("prediction").alias("predicted_rate"))
+
+
 def flight_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = _study(spark, folder)
     return batch_score(spark, flight_lines(spark, folder), f"{out}/model", new_run_dir(spark, "batch-scoring"))

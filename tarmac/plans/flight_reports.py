@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import flight_date_from_id
+from tarmac.functions import flight_date_from_id, landing_period
 from tarmac.operators import explore
 from tarmac.operators.explore import known
 from tarmac.operators.sampling import bernoulli_sample, with_label
 from tarmac.operators.upsert import FlightTable, ingest_files, newest_per_id
 from tarmac.session import new_run_dir, read_table, spread
-from tarmac.sources.flight_json import FIELD_NAMES, FLIGHT_FIELDS, flight_quarantine, flight_records
+from tarmac.sources.flight_json import FIELD_NAMES, FLIGHT_FIELDS, blank_line, flight_quarantine, flight_records
 from tarmac.sources.sinks import write_csv
 
 TRAIN, TEST = "jan_feb", "mar_apr"
@@ -55,9 +55,16 @@ def flight_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_rows(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The first k training records in delivery order (file, then line number)."""
+    """The first k training records in delivery order (file, then line number).
+
+    Parsing maps each non-blank line to one record, so the k lines are
+    picked (a top-k on raw columns) before the JSON parse, which then runs
+    on k lines only.
+    """
     order = [F.asc("file"), F.asc("line_no")]
-    top = train_flights(spark, folder).orderBy(*order).limit(k)
+    raw = read_table(spark, folder, "flight_lines")
+    train = raw.where((landing_period("file") == TRAIN) & ~blank_line(F.col("line")))
+    top = flight_records(train.orderBy(*order).limit(k), ("file", "line_no"))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "file", "line_no", *FIELD_NAMES)
 
@@ -173,6 +180,11 @@ def delay_rate_train_vs_test(spark: SparkSession, folder: str) -> DataFrame:
     return explore.carrier_period_rates(flights(spark, folder).where(F.col("period").isin(TRAIN, TEST)))
 
 
+def flight_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay rate by delivery lag (days from flight date to landing), to see if late records differ."""
+    return explore.delivery_lag(flights(spark, folder))
+
+
 def approx_distinct_flights(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct ids per carrier and period."""
     fl = flights(spark, folder).where(F.col("_id").isNotNull() & F.col("period").isNotNull())

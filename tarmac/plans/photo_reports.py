@@ -90,3 +90,8 @@ def approx_heavy_posters(spark: SparkSession, folder: str) -> DataFrame:
     """Users above 1% of well-formed post lines, found with bounded-memory summaries."""
     hh = heavy_hitters(posts(spark, folder), "user_id", share=0.01)
     return hh.withColumnRenamed("key", "user_id").withColumnRenamed("est", "est_posts")
+
+
+def photo_time_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Photo ids with disagreeing creation times, to audit the time feed before the join."""
+    return photos.time_conflicts(times(spark, folder))

@@ -48,6 +48,9 @@ def test_scoring_jobs_agree(spark, folder):
     labels = dict(scored.groupBy("label").count().collect())
     for lab, c in labels.items():
         assert sum(r["n"] for r in conf if r["label"] == lab) == c
+    by_carrier = ds.scored_delay_by_carrier(spark, folder).collect()
+    assert sum(r["n_scored"] for r in by_carrier) == n
+    assert all(0.0 <= r["actual_rate"] <= 1.0 and 0.0 <= r["predicted_rate"] <= 1.0 for r in by_carrier)
     f1 = ds.weighted_f1(spark, folder).first()
     assert f1["n"] == n and 0.0 <= f1["weighted_f1"] <= 1.0
     depths = ds.cross_validate_depth(spark, folder).collect()
