@@ -73,7 +73,7 @@ def flight_late_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose flight date belongs to the other period than their file's."""
     fl = flights(spark, folder).withColumn("flight_date", flight_date_from_id("_id"))
     flight_period = F.when(F.col("flight_date") < F.lit("2017-03-01").cast("date"), F.lit(TRAIN)).otherwise(F.lit(TEST))
-    return fl.where(F.col("flight_date").isNotNull() & (flight_period != F.col("period"))).select(
+    return fl.where(F.col("flight_date").isNotNull() & ~flight_period.eqNullSafe(F.col("period"))).select(
         "file", "line_no", "_id", "flight_date", "received_at")
 
 
