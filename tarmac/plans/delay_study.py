@@ -102,15 +102,12 @@ def scorable(test: DataFrame, dictionary: DataFrame, sizes: dict[str, int]) -> D
 
 def unscorable(test: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Test rows that cannot be scored, with a reason: 'ineligible' or 'unseen_category'."""
-    labelled = with_label(test)
-    ok = eligible(labelled).withColumn("_eligible", F.lit(True)).select("file", "line_no", "_eligible")
-    indexed = features.index_categories(labelled, dictionary, how="left")
+    indexed = features.index_categories(with_label(test), dictionary, how="left")
     seen = F.lit(True)
     for c in CATEGORICAL:
         seen = seen & F.col(f"{c}_indexed").isNotNull()
-    flagged = indexed.join(ok, ["file", "line_no"], "left")
-    reason = F.when(F.col("_eligible").isNull(), F.lit("ineligible")).when(~seen, F.lit("unseen_category"))
-    return flagged.select("file", "line_no", "_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    reason = F.when(~eligible_condition(), F.lit("ineligible")).when(~seen, F.lit("unseen_category"))
+    return indexed.select("file", "line_no", "_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def fit_delay_model(spark: SparkSession, train: DataFrame, path: str) -> tuple[DelayModel, DataFrame]:
@@ -270,8 +267,9 @@ def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vocabulary(spark: SparkSession, folder: str):
-    ds = downsample(_train(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    dictionary = features.category_dictionary(ds).persist(StorageLevel.MEMORY_AND_DISK)
+    """The downsample, its vocabulary (checkpointed: computed once, lineage cut) and sizes."""
+    ds = downsample(_train(spark, folder))
+    dictionary = features.category_dictionary(ds).checkpoint()
     return ds, dictionary, features.vocabulary_sizes(dictionary)
 
 

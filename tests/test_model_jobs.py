@@ -133,3 +133,17 @@ def test_tree_root_matches_exhaustive_split_search(spark, folder):
 def test_tuned_tree_finds_delayed_flights(spark, folder):
     conf = {(r["label"], r["prediction"]): r["n"] for r in ds.confusion_counts(spark, folder).collect()}
     assert conf.get((1.0, 1.0), 0) > 0
+
+
+def test_batch_scoring_rejects_cover_the_rest(spark, folder, workdir):
+    from tarmac.plans.flight_reports import flight_lines
+
+    study = ds.study_for(spark, folder)
+    out = f"{workdir}/scoring"
+    predictions = ds.batch_score(spark, flight_lines(spark, folder), f"{study}/model", out)
+    rejects = spark.read.parquet(f"{out}/rejects")
+    test_rows = fr.test_flights(spark, folder).count()
+    assert predictions.count() + rejects.count() == test_rows
+    assert {r["reason"] for r in rejects.select("reason").distinct().collect()} <= {"ineligible", "unseen_category"}
+    unseen = duckdb_rows(folder, f"SELECT sum(n_rows) FROM ({reference_sql('unseen_test_categories')})")[1][0][0]
+    assert rejects.where(F.col("reason") == "unseen_category").count() <= unseen
