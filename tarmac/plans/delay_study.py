@@ -242,27 +242,34 @@ def _test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per delay label (0.0, 1.0 or NULL), before ('all') and after ('downsampled') rebalancing."""
     train = with_label(_train(spark, folder))
-    return explore.class_counts(train, "all").unionByName(explore.class_counts(downsample(_train(spark, folder)), "downsampled"))
+    rebalanced = downsample(_train(spark, folder))
+    return explore.class_counts(train, "all").unionByName(explore.class_counts(rebalanced, "downsampled"))
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label's share of its stage in percent, rounded half-to-even to 2 places; a missing label has no row."""
     return explore.class_balance(class_counts(spark, folder))
 
 
 def sample_stratified(spark: SparkSession, folder: str) -> DataFrame:
+    """The downsample: eligible training rows, every delayed one and 29% of on-time ones by keyed hash."""
     return downsample(_train(spark, folder)).select("file", "line_no", "_id", "label")
 
 
 def hash_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validation fold (0, 1 or 2) of each downsampled row, from a keyed hash of its flight id."""
     return with_fold(downsample(_train(spark, folder))).select("file", "line_no", "fold")
 
 
 def column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values of carrier, origin, dest and dofW in the downsample, NULL counted as a value."""
     return explore.column_cardinality(downsample(_train(spark, folder)), CATEGORICAL)
 
 
 def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary learned on the downsample: (column, value, idx, n), idx by frequency then byte order."""
     return features.category_dictionary(downsample(_train(spark, folder)))
 
 
@@ -274,6 +281,7 @@ def _vocabulary(spark: SparkSession, folder: str):
 
 
 def string_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each downsampled row's four category indexes (as doubles) from the vocabulary."""
     ds, dictionary, _ = _vocabulary(spark, folder)
     return features.index_categories(ds, dictionary).select(
         "file", "line_no", *[f"{c}_indexed" for c in CATEGORICAL])
@@ -287,19 +295,23 @@ def _one_hot(spark: SparkSession, folder: str, drop_last: bool) -> DataFrame:
 
 
 def one_hot_drop_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Each downsampled row's categories as indicator arrays of k-1 slots (the last category all zeros)."""
     return _one_hot(spark, folder, True)
 
 
 def one_hot_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Each downsampled row's categories as indicator arrays of k slots, the form the model uses."""
     return _one_hot(spark, folder, False)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each downsampled row's label and feature array: carrier, dest, origin, dofW blocks, then 5 numbers."""
     ds, dictionary, sizes = _vocabulary(spark, folder)
     return training_vectors(ds, dictionary, sizes).select("file", "line_no", "label", "features")
 
 
 def feature_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The name of every feature slot, in vector order."""
     _, dictionary, sizes = _vocabulary(spark, folder)
     return features.feature_dictionary(spark, dictionary, sizes)
 
@@ -316,11 +328,13 @@ def unseen_test_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def test_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorable test rows (eligible, all categories known) with label and feature array from the training recipe."""
     _, dictionary, sizes = _vocabulary(spark, folder)
     return scorable(_test(spark, folder), dictionary, sizes).select("file", "line_no", "label", "features")
 
 
 def tree_root_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The best first split of the downsample by exhaustive Gini search over every slot and threshold."""
     ds, dictionary, sizes = _vocabulary(spark, folder)
     indexed = features.index_categories(ds, dictionary)
     names = features.feature_dictionary(spark, dictionary, sizes)
@@ -339,26 +353,31 @@ def train_decision_tree(spark: SparkSession, folder: str, depth: int = tree.MAX_
 
 
 def cross_validate_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean three-fold weighted F1 for depths 4, 5 and 6, with the chosen depth marked."""
     out, _ = _study(spark, folder)
     return spark.read.parquet(f"{out}/model/depths")
 
 
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions of the tuned tree for every scorable test row."""
     out, _ = _study(spark, folder)
     return spark.read.parquet(f"{out}/scored").select("file", "line_no", "_id", "label", "prediction")
 
 
 def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """Label-weighted F1 of the tuned tree on the test rows, and that of always predicting on time."""
     out, _ = _study(spark, folder)
     return tree.f1_report(spark.read.parquet(f"{out}/scored"))
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored test rows per (label, prediction) pair."""
     out, _ = _study(spark, folder)
     return tree.confusion(spark.read.parquet(f"{out}/scored"))
 
 
 def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuned tree as readable rules, each counted over the scored test rows."""
     out, _ = _study(spark, folder)
     return spark.read.parquet(f"{out}/reports/tree_rules")
 
@@ -392,5 +411,6 @@ def scored_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the test files with the saved model and vocabularies; rejects are written beside the predictions."""
     out, _ = _study(spark, folder)
     return batch_score(spark, flight_lines(spark, folder), f"{out}/model", new_run_dir(spark, "batch-scoring"))

@@ -28,10 +28,12 @@ def flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed records from training-period files (jan_feb)."""
     return flights(spark, folder).where(F.col("period") == TRAIN)
 
 
 def test_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed records from test-period files (mar_apr)."""
     return flights(spark, folder).where(F.col("period") == TEST)
 
 
@@ -46,10 +48,12 @@ def flight_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per declared field: rows, NULL values and NaN values, to watch feed quality."""
     return explore.null_profile(flights(spark, folder), FLIGHT_FIELDS)
 
 
 def flight_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed records per period (train jan_feb, test mar_apr), repeats and unreadable lines included."""
     fl = flights(spark, folder).where(F.col("period").isin(TRAIN, TEST))
     return fl.groupBy("period").agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -108,75 +112,93 @@ def flight_files_to_csv(spark: SparkSession, folder: str, out: str | None = None
 
 
 def describe_flight_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of distance, duration and both delays over training rows."""
     return explore.describe_columns(train_flights(spark, folder))
 
 
 def top_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """The five longest training departure delays with carrier, route, hour, distance and weekday."""
     return explore.top_delays(train_flights(spark, folder))
 
 
 def top_delays_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """`top_delays` asked through SQL over a temporary view; returns the same rows."""
     return explore.top_delays_sql(spark, train_flights(spark, folder))
 
 
 def avg_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean known departure delay per carrier over training rows, largest first."""
     return explore.avg_delay_by_carrier(train_flights(spark, folder))
 
 
 def delay_count_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Training flights delayed strictly more than 40 minutes per carrier, largest first."""
     return explore.delay_count_by_carrier(train_flights(spark, folder))
 
 
 def distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (origin, dest) pair flown in training rows, with its number of flights."""
     return explore.distinct_routes(train_flights(spark, folder))
 
 
 def delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile departure delay per carrier, all periods."""
     return explore.exact_percentiles(flights(spark, folder))
 
 
 def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounded-memory estimates of the same percentiles (rank error at most 1/10,000 of n)."""
     return explore.approx_percentiles(flights(spark, folder))
 
 
 def arrival_vs_departure_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier: mean departure and arrival delay and the share of flights that made up time."""
     return explore.arrival_vs_departure(flights(spark, folder))
 
 
 def bucketize_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The delay label of every record: 1.0 from 40 minutes up, 0.0 below, NULL when unknown."""
     return with_label(flights(spark, folder)).select("file", "line_no", "depdelay", "label")
 
 
 def sample_bernoulli(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 1% keyed-hash sample of training flights by id, for previews."""
     sampled = bernoulli_sample(with_label(train_flights(spark, folder)))
     return sampled.select("file", "line_no", "_id", "dofW", "carrier", "origin", "dest", "depdelay", "label")
 
 
 def delay_rate_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed share per origin airport over all labelled flights, exposing the hub."""
     return explore.delay_rate_by(flights(spark, folder), "origin")
 
 
 def delay_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed share per scheduled departure hour over all labelled flights."""
     return explore.delay_rate_by(flights(spark, folder), "crsdephour")
 
 
 def delay_rate_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed share per day of the week over all labelled flights."""
     return explore.delay_rate_by(flights(spark, folder), "dofW")
 
 
 def delay_rate_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed share per (origin, dest) route over all labelled flights."""
     return explore.delay_rate_by(flights(spark, folder), "origin", "dest")
 
 
 def avg_delay_by_carrier_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean known departure delay per carrier and flight month (from the id's date)."""
     return explore.avg_delay_by_carrier_month(flights(spark, folder))
 
 
 def flight_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled and delayed flights per flight date and carrier, late deliveries counted on their flight date."""
     return explore.daily_counts(flights(spark, folder))
 
 
 def delay_rate_train_vs_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and period: volume, delayed share and share of the period's flights, to spot drift."""
     return explore.carrier_period_rates(flights(spark, folder).where(F.col("period").isin(TRAIN, TEST)))
 
 

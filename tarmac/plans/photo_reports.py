@@ -14,10 +14,12 @@ JOIN_COLUMNS = ["photo_id", "created_dt", "likes"]
 
 
 def posts(spark: SparkSession, folder: str, mode: str = DROP, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Well-formed post lines split by position: user_id, photo_id, filter_name, likes."""
     return parse_posts(read_table(spark, folder, "post_lines"), mode, keep)
 
 
 def times(spark: SparkSession, folder: str, mode: str = DROP) -> DataFrame:
+    """Well-formed photo-time lines split by position: photo_id, created_dt."""
     return parse_times(read_table(spark, folder, "photo_time_lines"), mode)
 
 
@@ -47,42 +49,52 @@ def photo_likes_join(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def post_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed post lines with a reason ('too_few_fields' or 'empty_likes')."""
     return post_quarantine(read_table(spark, folder, "post_lines"))
 
 
 def photo_time_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed photo-time lines with a reason ('too_few_fields' or 'empty_time')."""
     return time_quarantine(read_table(spark, folder, "photo_time_lines"))
 
 
 def orphan_photo_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Photo ids present on only one side of the join, with that side's line count."""
     return joins.orphan_keys(posts(spark, folder), times(spark, folder))
 
 
 def join_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten photo ids producing the most joined rows (posts x time lines)."""
     return joins.join_fanout(posts(spark, folder), times(spark, folder))
 
 
 def likes_by_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and total numeric likes per filter name."""
     return photos.likes_by_filter(posts(spark, folder))
 
 
 def filter_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each filter's share of all well-formed posts, in percent."""
     return photos.filter_share(posts(spark, folder))
 
 
 def top_liked_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten photos with the most numeric likes over all their posts."""
     return photos.top_liked_photos(posts(spark, folder))
 
 
 def posts_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most active users, with their distinct photo ids."""
     return photos.posts_per_user(posts(spark, folder))
 
 
 def likes_by_created_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined rows and numeric likes per creation day, computed from per-key counts."""
     return photos.likes_by_created_day(posts(spark, folder), times(spark, folder))
 
 
 def approx_distinct_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact posts and estimated distinct photo ids per filter (HyperLogLog++, about 1% error)."""
     return photos.approx_distinct_photos(posts(spark, folder))
 
 

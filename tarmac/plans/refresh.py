@@ -53,5 +53,6 @@ def refresh_model(spark: SparkSession, lines: DataFrame, serving_path: str, out:
 
 
 def model_refresh_on_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain on newly landed periods and keep whichever model scores better on recent flights."""
     serving = f"{study_for(spark, folder)}/model"
     return refresh_model(spark, flight_lines(spark, folder), serving, new_run_dir(spark, "model-refresh"))

@@ -26,30 +26,35 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the flight lines, routing unreadable ones to quarantine; returns the quarantine."""
     run = new_run_dir(spark, "stream-quarantine")
     fs.start_quarantine(_lines(spark, folder), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return fs.read_output(spark, f"{run}/out", "quarantine", fs.QUARANTINE_SCHEMA)
 
 
 def flight_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the flight lines into a current-flight table; returns the table."""
     run = new_run_dir(spark, "stream-upsert")
     fs.start_upsert(_lines(spark, folder), f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return FlightTable(spark, f"{run}/table").current()
 
 
 def flight_stream_carrier_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Running labelled and delayed flights per carrier over the streamed lines."""
     run = new_run_dir(spark, "stream-carrier")
     fs.start_carrier_counts(_lines(spark, folder), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return fs.read_latest(spark, f"{run}/out", "counts", "carrier string, n_flights bigint, n_delayed bigint")
 
 
 def flight_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time counts per flight date and carrier over the streamed lines, late rows kept."""
     run = new_run_dir(spark, "stream-daily")
     fs.start_daily_counts(_lines(spark, folder), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return fs.read_latest(spark, f"{run}/out", "counts", fs.DAILY_SCHEMA)
 
 
 def flight_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score streamed test-period lines with the saved model; returns the predictions."""
     model = f"{study_for(spark, folder)}/model"
     run = new_run_dir(spark, "stream-scoring")
     fs.start_scoring(_lines(spark, folder), model, f"{run}/out", f"{run}/checkpoint").awaitTermination()
@@ -57,6 +62,7 @@ def flight_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_stream_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the post lines and join them with the photo-time table; returns the joined rows."""
     run = new_run_dir(spark, "stream-posts")
     posts = fs.line_stream(spark, landing_source(folder, "post_lines"), ps.POST_LINES_SCHEMA)
     ps.start_post_join(posts, read_table(spark, folder, "photo_time_lines"), f"{run}/out",

@@ -57,6 +57,7 @@ def start_upsert(lines: DataFrame, table_root: str, checkpoint: str, trigger: di
 
 
 def labelled_records(lines: DataFrame) -> DataFrame:
+    """Parsed records with a known delay label."""
     rec = flight_records(lines, ("file", "line_no", "received_at"))
     return rec.withColumn("label", delay_label("depdelay")).where(F.col("label").isNotNull())
 
@@ -118,8 +119,10 @@ def start_scoring(lines: DataFrame, model_path: str, out: str, checkpoint: str,
 
 
 def read_output(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """All committed batches of one output of a streaming job."""
     return BatchSink(spark, out).read(name, schema)
 
 
 def read_latest(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """The last committed result of a streaming job that rewrites its whole result."""
     return BatchSink(spark, out).latest(name, schema)
