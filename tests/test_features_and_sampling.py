@@ -86,3 +86,26 @@ def test_slot_names_put_destination_before_origin(spark):
     assert names[4:6] == ["origin_encoded_ORG1", "origin_encoded_ORG2"]
     assert names[6:8] == ["dofW_encoded_1", "dofW_encoded_2"]
     assert names[8:] == ["crsdephour", "crselapsedtime", "crsarrtime", "crsdeptime", "dist"]
+
+
+def test_single_class_balance_is_one_row_at_100(spark):
+    from tarmac.operators.explore import class_balance, class_counts
+
+    df = spark.createDataFrame([(0.0,)] * 7, "label double")
+    rows = class_balance(class_counts(df, "all")).collect()
+    assert [(r["stage"], r["delayed"], r["pct"]) for r in rows] == [("all", 0.0, 100.0)]
+
+
+def test_balance_rounds_half_to_even(spark):
+    from tarmac.operators.explore import class_balance
+
+    counts = spark.createDataFrame([("s", 0.0, 1), ("s", 1.0, 799)], "stage string, delayed double, n bigint")
+    got = {r["delayed"]: r["pct"] for r in class_balance(counts).collect()}
+    assert got == {0.0: 0.12, 1.0: 99.88}
+
+
+def test_null_category_counts_as_a_value(spark):
+    from tarmac.operators.explore import column_cardinality
+
+    df = spark.createDataFrame([("a",), ("a",), (None,)], "carrier string")
+    assert column_cardinality(df, ("carrier",)).first()["n_distinct"] == 2
