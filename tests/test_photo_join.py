@@ -16,6 +16,9 @@ from tarmac.plans.photo_reports import join_to_tsv, photo_join
 from tarmac.sources.delimited import DROP, FAIL, parse_posts, parse_times, post_quarantine, time_quarantine
 
 
+# Post and time lines in these tests are made up for the test.
+
+
 def _posts(spark, lines):
     return lines_df(spark, [("posts.csv", i + 1, x) for i, x in enumerate(lines)], with_time=False)
 

@@ -13,6 +13,9 @@ from tarmac.sources.flight_json import FIELD_NAMES, flight_schema
 from tarmac.sources.sinks import write_csv
 
 
+# User ids, delays and flight rows below are made up for the test.
+
+
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(11)
     users = ["bot"] * 3000 + ["fan"] * 150 + ["mid"] * 95 + [f"u{rng.randrange(5000)}" for _ in range(6755)]

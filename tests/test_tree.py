@@ -7,6 +7,7 @@ from tarmac.operators import tree
 
 
 def _vectors(spark, n=400, constant=False):
+    """Made-up feature rows for the test: a hot carrier slot and an hour decide the label."""
     rows = []
     for i in range(n):
         hot, hour = float(i % 4 == 0), float(i % 24)
