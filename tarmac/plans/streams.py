@@ -50,7 +50,7 @@ def flight_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time counts per flight date and carrier over the streamed lines, late rows kept."""
     run = new_run_dir(spark, "stream-daily")
     fs.start_daily_counts(_lines(spark, folder), f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return fs.read_latest(spark, f"{run}/out", "counts", fs.DAILY_SCHEMA)
+    return fs.daily_counts_result(spark, f"{run}/out")
 
 
 def flight_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:

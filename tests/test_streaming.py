@@ -21,7 +21,7 @@ def _land(spark, rows, landing, files):
 
 
 def _late_rows():
-    """Made-up records landing up to 60 days after their flight date."""
+    """Made-up records landing up to 60 days after their flight date, and one dated far in the future."""
     t = dt.datetime(2017, 3, 1, 2)
     rows = []
     for i in range(40):
@@ -32,9 +32,17 @@ def _late_rows():
                 f'"crsdeptime":705.0,"depdelay":{float(i * 3)},"crsarrtime":915.0,"arrdelay":3.0,'
                 f'"crselapsedtime":130.0,"dist":700.0}}')
         rows.append((f"landing/flights/mar_apr/{received.date()}/part-000.json", i + 1, line, received))
+    future = _late_line("AB_2071-01-01_XXA_XXB_999", 50.0)
+    rows.append(("landing/flights/jan_feb/2017-01-02/part-000.json", 99, future, dt.datetime(2017, 1, 2, 3)))
     return rows
 
 
+def _late_line(fid, delay):
+    return (f'{{"_id":"{fid}","dofW":1,"carrier":"AB","origin":"XXA","dest":"XXB","crsdephour":7,'
+            f'"crsdeptime":705.0,"depdelay":{delay},"crsarrtime":915.0,"arrdelay":3.0,'
+            f'"crselapsedtime":130.0,"dist":700.0}}')
+
+
 def test_stream_upsert_restarts_and_equals_batch(spark, workdir):
     rows = _deliveries()
     files = sorted({r[0] for r in rows})
@@ -72,7 +80,7 @@ def test_stream_counts_keep_late_rows(spark, workdir):
     _land(spark, rows, landing, files)
     fs.start_daily_counts(fs.line_stream(spark, landing, max_files_per_trigger=1), f"{workdir}/daily",
                           f"{workdir}/ck1").awaitTermination()
-    got = fs.read_latest(spark, f"{workdir}/daily", "counts", fs.DAILY_SCHEMA)
+    got = fs.daily_counts_result(spark, f"{workdir}/daily")
     expected = explore.daily_counts(flight_records(lines_df(spark, rows)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     fs.start_carrier_counts(fs.line_stream(spark, landing, max_files_per_trigger=2), f"{workdir}/carrier",
