@@ -99,7 +99,13 @@ def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_
         "line",
         "_t",
         F.when(suspicious, F.from_json(line, _raw_schema(), JSON_OPTIONS)).alias("_r"),
-    ).withColumn("_not_json", F.coalesce(F.col(f"_r.{_CORRUPT}").isNotNull(), F.lit(False)))
+    ).withColumn(
+        "_not_json",
+        # Spark's reader stops after the first complete value, so text after
+        # the object is caught here: one JSON object ends in "}".
+        F.coalesce(F.col(f"_r.{_CORRUPT}").isNotNull(), F.lit(False))
+        | ~F.expr("endswith(trim(TRAILING ' \t\r\n' FROM line), '}')"),
+    )
     fields: list[Column] = []
     bad = F.lit(False)
     for name, kind in FLIGHT_FIELDS:

@@ -31,6 +31,7 @@ ODD_LINES = [
     FULL.replace('"depdelay":12.0', '"depdelay":1e2'),
     FULL.replace('"crsdephour":7', '"crsdephour":99999999999'),
     FULL[:60],                                       # truncated object
+    FULL + " x",                                     # text after the object
     "[1, 2]",
     '"just text"',
     "{}",
@@ -105,4 +106,4 @@ def test_scan_keeps_every_line_and_plans_no_python(spark):
     assert parsed.count() == sum(1 for line in ODD_LINES if line.strip())
     plan = plan_text(parsed)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert parsed.where(F.col("_id").isNull()).count() == 4
+    assert parsed.where(F.col("_id").isNull()).count() == 5
