@@ -140,7 +140,11 @@ def tree_nodes(spark: SparkSession, model_path: str) -> list[TreeNode]:
     rows = spark.read.parquet(f"{model_path}/data").select(
         "id", "prediction", "impurityStats", "leftChild", "rightChild",
         F.col("split.featureIndex").alias("feature"), F.col("split.leftCategoriesOrThreshold").alias("thr"),
+        F.col("split.numCategories").alias("categories"),
     ).collect()
+    if any(r["leftChild"] >= 0 and r["categories"] is not None and r["categories"] > 0 for r in rows):
+        # Vectors carrying nominal metadata give category-set splits, not thresholds.
+        raise ValueError("tree has categorical splits; train on vectors without nominal metadata")
     by_id = {r["id"]: r for r in rows}
     parent: dict[int, tuple[int, bool]] = {}
     for r in rows:
