@@ -242,10 +242,19 @@ def _test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows per delay label (0.0, 1.0 or NULL), before ('all') and after ('downsampled') rebalancing."""
-    train = with_label(_train(spark, folder))
-    rebalanced = downsample(_train(spark, folder))
-    return explore.class_counts(train, "all").unionByName(explore.class_counts(rebalanced, "downsampled"))
+    """Training rows per delay label (0.0, 1.0 or NULL), before ('all') and after ('downsampled') rebalancing.
+
+    One pass counts rows per (label, kept by the downsample); both stages
+    are read off those few counts.
+    """
+    labelled = with_label(_train(spark, folder))
+    kept = F.coalesce(eligible_condition() & keep_condition(), F.lit(False))
+    counts = labelled.groupBy("label", kept.alias("kept")).agg(F.count(F.lit(1)).alias("n"))
+    every = counts.groupBy("label").agg(F.sum("n").alias("n")).select(
+        F.lit("all").alias("stage"), F.col("label").alias("delayed"), F.col("n").cast("bigint").alias("n"))
+    rebalanced = counts.where("kept").select(
+        F.lit("downsampled").alias("stage"), F.col("label").alias("delayed"), F.col("n").cast("bigint").alias("n"))
+    return every.unionByName(rebalanced)
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,8 +283,8 @@ def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vocabulary(spark: SparkSession, folder: str):
-    """The downsample, its vocabulary (checkpointed: computed once, lineage cut) and sizes."""
-    ds = downsample(_train(spark, folder))
+    """The downsample and its vocabulary, both checkpointed (parsed once, lineage cut), and sizes."""
+    ds = downsample(_train(spark, folder)).checkpoint()
     dictionary = features.category_dictionary(ds).checkpoint()
     return ds, dictionary, features.vocabulary_sizes(dictionary)
 
