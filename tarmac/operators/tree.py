@@ -52,7 +52,8 @@ def root_split(indexed: DataFrame, sizes: dict[str, int], names: DataFrame) -> D
     first_numeric = sum(sizes.values())
     entries = [F.struct(F.lit(c).alias("g"), F.lit(-1).alias("slot"), F.col(f"{c}_indexed").alias("v"))
                for c in VECTOR_BLOCKS]
-    entries += [F.struct(F.lit("num").alias("g"), F.lit(first_numeric + i).alias("slot"), F.col(c).cast("double").alias("v"))
+    entries += [F.struct(F.lit("num").alias("g"), F.lit(first_numeric + i).alias("slot"),
+                         F.col(c).cast("double").alias("v"))
                 for i, c in enumerate(NUMERIC_FEATURES)]
     counts = (indexed.select(F.col("label"), F.explode(F.array(*entries)).alias("e"))
               .groupBy("e.g", "e.slot", "e.v")

@@ -64,9 +64,8 @@ def _typed_schema() -> T.StructType:
 
 
 def _raw_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField(n, T.StringType(), True) for n in NUMERIC_FIELDS] + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
+    fields = [T.StructField(n, T.StringType(), True) for n in NUMERIC_FIELDS]
+    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
 def blank_line(line: Column) -> Column:
@@ -111,7 +110,8 @@ def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_
     for name, kind in FLIGHT_FIELDS:
         value = F.col(f"_t.{name}")
         if kind == "double":
-            value = F.when(F.col(f"_r.{name}").isin(*QUOTED_SPECIAL_DOUBLES), F.lit(None).cast("double")).otherwise(value)
+            quoted_special = F.col(f"_r.{name}").isin(*QUOTED_SPECIAL_DOUBLES)
+            value = F.when(quoted_special, F.lit(None).cast("double")).otherwise(value)
         value = F.when(~F.col("_not_json"), value)
         fields.append(value.alias(name))
         if kind != "string":

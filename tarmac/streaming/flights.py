@@ -27,7 +27,8 @@ def line_stream(spark: SparkSession, source: str, schema: str = FLIGHT_LINES_SCH
     return reader.parquet(source)
 
 
-def _start(df: DataFrame, checkpoint: str, handler, trigger: dict | None, output_mode: str = "append") -> StreamingQuery:
+def _start(df: DataFrame, checkpoint: str, handler, trigger: dict | None,
+           output_mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(output_mode)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -67,11 +67,9 @@ def test_scoring_jobs_agree(spark, folder):
 
 def test_approximate_jobs_within_bounds(spark, folder):
     exact = {r[0]: r for r in duckdb_rows(folder, reference_sql("delay_percentiles"))[1]}
-    values = spark.createDataFrame(duckdb_rows(folder, f"""
-        SELECT carrier, depdelay FROM ({reference_sql('bucketize_label').replace('SELECT file, line_no, depdelay, label FROM labelled', 'SELECT carrier, depdelay FROM labelled')})
-        WHERE depdelay IS NOT NULL AND NOT isnan(depdelay)""")[1], "carrier string, depdelay double")
+    values = fr.flights(spark, folder).where(F.col("depdelay").isNotNull() & ~F.isnan("depdelay"))
     by_carrier = {}
-    for r in values.collect():
+    for r in values.select("carrier", "depdelay").collect():
         by_carrier.setdefault(r["carrier"], []).append(r["depdelay"])
     for r in fr.approx_delay_quantiles(spark, folder).collect():
         vs = sorted(by_carrier[r["carrier"]])
