@@ -18,17 +18,19 @@ def start_post_join(post_lines: DataFrame, time_lines: DataFrame, out: str, chec
                     trigger: dict | None = None) -> StreamingQuery:
     """Join each micro-batch of post lines with the photo-time table; quarantine malformed posts.
 
-    The time table is parsed once and cached; each batch is joined with the
-    same skew-aware join as the batch job.
+    The time table is parsed once and cached.  Each batch first keeps only
+    the time lines of its own photo ids (a semi-join, which Spark runs as a
+    broadcast of the batch's keys when they are few), so a batch moves its
+    own rows rather than the whole table; then it is joined with the same
+    skew-aware join as the batch job.
     """
     times = parse_times(time_lines, DROP).persist(StorageLevel.MEMORY_AND_DISK)
     sink = BatchSink(post_lines.sparkSession, out)
 
     def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        return {
-            "joined": photo_join(parse_posts(batch, DROP, keep=("file", "line_no")), times),
-            "quarantine": post_quarantine(batch),
-        }
+        posts = parse_posts(batch, DROP, keep=("file", "line_no"))
+        relevant = times.join(posts.select("photo_id").distinct(), "photo_id", "left_semi")
+        return {"joined": photo_join(posts, relevant), "quarantine": post_quarantine(batch)}
 
     writer = post_lines.writeStream.foreachBatch(sink.handler(outputs)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
