@@ -110,9 +110,12 @@ def test_train_decision_tree_laws(spark, folder):
 
 
 def test_model_refresh_reports_one_serving_model(spark, folder):
-    rows = refresh.model_refresh_on_new_files(spark, folder).collect()
-    assert sorted(r["model"] for r in rows) == ["candidate", "serving"]
-    assert sum(r["serving"] for r in rows) == 1
+    rows = {r["model"]: r for r in refresh.model_refresh_on_new_files(spark, folder).collect()}
+    assert sorted(rows) == ["candidate", "serving"]
+    assert sum(r["serving"] for r in rows.values()) == 1
+    assert rows["serving"]["n_eval"] > 0 and rows["candidate"]["n_eval"] > 0
+    better = rows["candidate"]["weighted_f1"] > rows["serving"]["weighted_f1"]
+    assert rows["candidate"]["serving"] == better
 
 
 def test_tree_root_matches_exhaustive_split_search(spark, folder):
