@@ -221,3 +221,24 @@ def delivery_lag(flights: DataFrame) -> DataFrame:
     return dated.groupBy("lag_days").agg(
         F.count(F.lit(1)).alias("n_flights"), F.sum("label").cast("bigint").alias("n_delayed")
     ).withColumn("delay_rate", F.col("n_delayed") / F.col("n_flights"))
+
+
+def route_drift(flights: DataFrame, before: str = "jan_feb", after: str = "mar_apr") -> DataFrame:
+    """Per route flown in both periods: labelled flights and delay rate in each, and the change.
+
+    One grouped pass with per-period conditional counts; no join of the
+    two periods.
+    """
+    labelled = flights.select("origin", "dest", "period", delay_label("depdelay").alias("label")) \
+        .where(F.col("label").isNotNull() & F.col("period").isin(before, after))
+    is_before, is_after = F.col("period") == before, F.col("period") == after
+    g = labelled.groupBy("origin", "dest").agg(
+        F.count_if(is_before).alias("n_before"), F.count_if(is_after).alias("n_after"),
+        F.count_if(is_before & (F.col("label") == 1.0)).alias("d_before"),
+        F.count_if(is_after & (F.col("label") == 1.0)).alias("d_after"),
+    ).where((F.col("n_before") > 0) & (F.col("n_after") > 0))
+    rate_before = F.col("d_before") / F.col("n_before")
+    rate_after = F.col("d_after") / F.col("n_after")
+    return g.select("origin", "dest", F.col("n_before").alias("n_train"), F.col("n_after").alias("n_test"),
+                    rate_before.alias("rate_train"), rate_after.alias("rate_test"),
+                    (rate_after - rate_before).alias("rate_change"))

@@ -207,6 +207,11 @@ def flight_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     return explore.delivery_lag(flights(spark, folder))
 
 
+def flight_route_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route flown in both periods: delay rate in training and test periods and its change."""
+    return explore.route_drift(flights(spark, folder), TRAIN, TEST)
+
+
 def approx_distinct_flights(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct ids per carrier and period."""
     fl = flights(spark, folder).where(F.col("_id").isNotNull() & F.col("period").isNotNull())
