@@ -127,7 +127,7 @@ def fit_delay_model(spark: SparkSession, train: DataFrame, path: str) -> tuple[D
             .write.mode("errorifexists").parquet(f"{path}/train_vectors")
     vectors = tree.with_vector(spark.read.parquet(f"{path}/train_vectors")).persist(StorageLevel.MEMORY_AND_DISK)
     with _step("cross-validation"):
-        scores, best = tree.cross_validate(vectors)
+        scores, best = tree.cross_validate_by_depth(vectors, f"{path}/folds")
     vectors.unpersist()
     best.write().save(f"{path}/tree")
     depths = tree.depth_table(spark, tree.DEPTH_GRID, scores)
