@@ -29,7 +29,10 @@ REPORT_SCHEMA = ("model string, model_path string, trained_before date, n_eval b
 def refresh_model(spark: SparkSession, lines: DataFrame, serving_path: str, out: str,
                   eval_days: int = 14) -> DataFrame:
     """Train a candidate on all but the newest flights and keep the better model; returns the report."""
-    dated = flight_records(lines).withColumn("flight_date", flight_date_from_id("_id"))
+    # Parsed once into a table: the cut-off, the training set and both scorings read it.
+    flight_records(lines).withColumn("flight_date", flight_date_from_id("_id")) \
+        .write.mode("errorifexists").parquet(f"{out}/flights")
+    dated = spark.read.parquet(f"{out}/flights")
     newest = dated.select(F.max("flight_date")).first()[0]
     if newest is None:
         raise ValueError("no dated flights landed")

@@ -20,6 +20,8 @@ _LOG_SCHEMA = "batch_id long, attempt string"
 
 
 class BatchSink:
+    """Named outputs of a streaming job under `root`, each micro-batch written exactly once."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
