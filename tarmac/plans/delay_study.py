@@ -35,7 +35,7 @@ from tarmac.operators.sampling import (
     with_label,
 )
 from tarmac.plans.flight_reports import TEST, TRAIN, flight_lines
-from tarmac.session import new_run_dir
+from tarmac.session import new_run_dir, work_root
 from tarmac.sources.flight_json import FIELD_NAMES, flight_records
 from tarmac.sources.sinks import write_csv
 
@@ -206,8 +206,6 @@ def run_study(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
 
 def study_for(spark: SparkSession, folder: str) -> str:
     """Folder of a finished study of `folder` in this session's work root, running one if needed."""
-    from tarmac.session import work_root
-
     key = (work_root(spark), os.path.abspath(folder))
     if key not in _STUDIES:
         out = new_run_dir(spark, "delay-study")
@@ -220,8 +218,6 @@ def study_for(spark: SparkSession, folder: str) -> str:
 
 def flight_delay_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole study on `folder` and return its summary row."""
-    from tarmac.session import work_root
-
     out = new_run_dir(spark, "delay-study")
     summary = run_study(spark, flight_lines(spark, folder), out)
     _STUDIES[(work_root(spark), os.path.abspath(folder))] = out
@@ -284,6 +280,7 @@ def category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _vocabulary(spark: SparkSession, folder: str):
     """The downsample and its vocabulary, both checkpointed (parsed once, lineage cut), and sizes."""
+    work_root(spark)  # checkpoints go to the session's shared checkpoint folder
     ds = downsample(_train(spark, folder)).checkpoint()
     dictionary = features.category_dictionary(ds).checkpoint()
     return ds, dictionary, features.vocabulary_sizes(dictionary)
