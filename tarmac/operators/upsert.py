@@ -56,6 +56,10 @@ class FlightTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
+        # The log is read once, then kept up to date by this object's commits:
+        # a table has one writer at a time.
+        self._known: list[tuple[int, str, str]] | None = None
+        self._units: set[str] | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -65,11 +69,18 @@ class FlightTable:
 
     def _commits(self) -> list[tuple[int, str, str]]:
         """(commit, attempt, kind) of every commit, oldest first: one row per commit."""
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.groupBy("commit", "attempt", "kind").agg(F.count(F.lit(1)).alias("units")).collect()
-        return sorted((int(r["commit"]), r["attempt"], r["kind"]) for r in rows)
+        if self._known is None:
+            log = self._log()
+            rows = [] if log is None else log.groupBy("commit", "attempt", "kind").agg(F.count(F.lit(1))).collect()
+            self._known = sorted((int(r["commit"]), r["attempt"], r["kind"]) for r in rows)
+        return list(self._known)
+
+    def is_applied(self, unit: str) -> bool:
+        """Whether a unit (a file name or a stream batch id) has been applied."""
+        if self._units is None:
+            log = self._log()
+            self._units = set() if log is None else {r["unit"] for r in log.select("unit").distinct().collect()}
+        return unit in self._units
 
     def applied_units(self) -> DataFrame:
         """Units (file names or stream batch ids) already applied, one row each."""
@@ -127,6 +138,10 @@ class FlightTable:
         log_rows = [(number, attempt, kind, u) for u in units]
         self.spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         parsed.unpersist()
+        if self._known is not None:
+            self._known.append((number, attempt, kind))
+        if self._units is not None:
+            self._units.update(units)
         return number
 
 

@@ -51,7 +51,7 @@ def start_upsert(lines: DataFrame, table_root: str, checkpoint: str, trigger: di
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         unit = f"stream-batch-{batch_id}"
-        if table.applied_units().where(F.col("unit") == unit).limit(1).count() == 0:
+        if not table.is_applied(unit):
             table.commit(batch, [unit])
 
     return _start(lines, checkpoint, apply, trigger)

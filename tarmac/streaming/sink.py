@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _LOG_SCHEMA = "batch_id long, attempt string"
 
@@ -25,6 +24,7 @@ class BatchSink:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._done: set[int] | None = None  # committed batch ids, read from the log once per run
 
     def _log(self) -> DataFrame | None:
         try:
@@ -33,8 +33,11 @@ class BatchSink:
             return None
 
     def committed(self, batch_id: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        """Whether a batch is in the log; the log is read once, then kept up to date here (one writer)."""
+        if self._done is None:
+            log = self._log()
+            self._done = set() if log is None else {int(r["batch_id"]) for r in log.select("batch_id").collect()}
+        return batch_id in self._done
 
     def attempts(self) -> list[str]:
         log = self._log()
@@ -51,6 +54,8 @@ class BatchSink:
             df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{attempt}")
         self.spark.createDataFrame([(batch_id, attempt)], _LOG_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_commits")
+        if self._done is not None:
+            self._done.add(batch_id)
         return True
 
     def read(self, name: str, schema: str) -> DataFrame:
