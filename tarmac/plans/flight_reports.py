@@ -182,6 +182,11 @@ def delay_rate_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return explore.delay_rate_by(flights(spark, folder), "dofW")
 
 
+def carrier_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed share per carrier and scheduled departure hour, to see when each carrier's delays build up."""
+    return explore.delay_rate_by(flights(spark, folder), "carrier", "crsdephour")
+
+
 def delay_rate_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Delayed share per (origin, dest) route over all labelled flights."""
     return explore.delay_rate_by(flights(spark, folder), "origin", "dest")
