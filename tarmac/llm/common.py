@@ -37,3 +37,19 @@ def word_count(text: Column) -> Column:
 def fold(key: Column, folds: int) -> Column:
     """Stable fold number of a row: CRC-32 of its id written as text, modulo `folds`."""
     return F.crc32(key.cast("string")) % folds
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, max_rows: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Training rows (text, label 0.0 or 1.0): at most `max_rows` labelled rows for which `usable` holds.
+
+    The rows with the lowest hash of their id are taken, whatever their label or
+    order. Only these ids are broadcast (16 bytes each), so texts are not shuffled.
+    """
+    known = labels.select(F.col(id_col).alias("_id"), F.col(label).cast("double").alias("label")).filter("label IN (0, 1)")
+    chosen = known.filter(usable).orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
+    return docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(chosen), "_id")
+
+
+def logistic(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
