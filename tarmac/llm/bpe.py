@@ -258,7 +258,7 @@ class Encoder:
         for chunk in _chunks(texts):
             split = [self.splitter.split(text) for text in chunk]
             words = set(chain.from_iterable(split))
-            fresh = words - self.known.keys()
+            fresh = {w for w in words if w not in self.known}
             if len(self.known) + len(fresh) > CACHED_WORDS:
                 self.known, fresh = {}, words
             self._learn(fresh)

@@ -39,7 +39,7 @@ GROUP_SHINGLES = 4_000_000
 CACHED_WORDS = 500_000
 
 _numbers = np.random.default_rng(20)
-_FACTORS = _numbers.integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _numbers.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = _numbers.integers(1, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 _word_hashes: dict[str, int] = {}
 
@@ -56,8 +56,9 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     if len(_word_hashes) > CACHED_WORDS:
         _word_hashes.clear()
-    for word in set(words) - _word_hashes.keys():
-        _word_hashes[word] = xxhash.xxh3_64_intdigest(word)
+    for word in set(words):
+        if word not in _word_hashes:
+            _word_hashes[word] = xxhash.xxh3_64_intdigest(word)
     hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
     width = min(size, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
@@ -67,9 +68,10 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    lowest = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 4096):
-        lowest = np.minimum(lowest, _mixed(shingles[start:start + 4096, None] * _FACTORS).min(axis=0))
+    """The lowest value of each hash. Shingles are random numbers already, so multiplying by odd factors reorders them well enough."""
+    lowest, short = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32), shingles.astype(np.uint32)
+    for start in range(0, len(short), 256):  # blocks that stay in the processor's cache
+        np.minimum(lowest, (short[start:start + 256, None] * _FACTORS).min(axis=0), out=lowest)
     return lowest
 
 
@@ -87,7 +89,7 @@ def signatures(text: Column, size: int) -> Column:
         for i in range(REGION):
             region = _mixed(region + hashes[:, :, i] * _PLACES[i])
         region = _mixed(region + np.arange(TREES, dtype=np.uint64))
-        order = (hashes[:, :, REGION] & np.uint64(0xFFFFFFFF00000000)) | (hashes[:, :, REGION + 1] >> np.uint64(32))
+        order = hashes[:, :, REGION] << np.uint64(32) | hashes[:, :, REGION + 1]
         sums = [_mixed(s).sum(dtype=np.uint64).tobytes() + _mixed(s ^ np.uint64(0x5555)).sum(dtype=np.uint64).tobytes() for s in sets]
         sketch = [row.tobytes() for row in (hashes.reshape(len(sets), HASHES) >> np.uint64(8)).astype(np.uint8)]
         return pa.StructArray.from_arrays(
