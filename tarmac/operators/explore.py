@@ -242,3 +242,21 @@ def route_drift(flights: DataFrame, before: str = "jan_feb", after: str = "mar_a
     return g.select("origin", "dest", F.col("n_before").alias("n_train"), F.col("n_after").alias("n_test"),
                     rate_before.alias("rate_train"), rate_after.alias("rate_test"),
                     (rate_after - rate_before).alias("rate_change"))
+
+
+def hub_against_others(flights: DataFrame) -> DataFrame:
+    """Per scheduled hour: labelled flights, delayed flights and delay rate at the hub and at all other origins.
+
+    The hub is the origin with the most labelled flights, ties to the first in byte order.
+    """
+    labelled = flights.select("crsdephour", "origin", delay_label("depdelay").alias("label")).where(
+        F.col("origin").isNotNull() & F.col("label").isNotNull())
+    counts = labelled.groupBy("crsdephour", "origin").agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("bigint").alias("late"))
+    hub = counts.groupBy("origin").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "origin").limit(1).select("origin").scalar()
+    at_hub = F.col("origin") == hub
+    sums = {f"{side}_{what}": F.coalesce(F.sum(F.when(here, F.col(column))), F.lit(0))
+            for side, here in (("hub", at_hub), ("other", ~at_hub)) for what, column in (("flights", "n"), ("delayed", "late"))}
+    per_hour = counts.groupBy("crsdephour").agg(*[v.alias(k) for k, v in sums.items()])
+    rate = {side: F.when(F.col(f"{side}_flights") > 0, F.col(f"{side}_delayed") / F.col(f"{side}_flights")) for side in ("hub", "other")}
+    return per_hour.select("crsdephour", hub.alias("hub"), "hub_flights", "hub_delayed", rate["hub"].alias("hub_rate"),
+                           "other_flights", "other_delayed", rate["other"].alias("other_rate"))

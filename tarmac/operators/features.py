@@ -2,9 +2,8 @@
 
 The vocabulary of each categorical column is learned once, from the training
 downsample, as a small Spark table (column, value, idx, n): idx ranks values
-by frequency, ties by value text in byte order.  Rows are indexed with
-broadcast joins against it; its size is checked first, so the broadcast
-stays bounded whatever the data.  One-hot slots and the assembled vector are
+by frequency, ties by value text in byte order.  Rows are indexed by joins
+against it; Spark broadcasts it while it is small and shuffles otherwise.  One-hot slots and the assembled vector are
 plain array expressions, turned into ML vectors only for training.
 """
 
@@ -17,7 +16,6 @@ from tarmac.operators.sampling import CATEGORICAL, NUMERIC_FEATURES
 
 # Blocks of the feature vector, in vector order: destination before origin.
 VECTOR_BLOCKS = ("carrier", "dest", "origin", "dofW")
-MAX_VOCABULARY = 10_000  # per column; a wider one-hot block is refused
 
 
 def category_text(column: str) -> Column:
@@ -38,15 +36,11 @@ def category_dictionary(df: DataFrame, columns: tuple[str, ...] = CATEGORICAL) -
     )
 
 
-def vocabulary_sizes(dictionary: DataFrame, columns: tuple[str, ...] = CATEGORICAL,
-                     limit: int = MAX_VOCABULARY) -> dict[str, int]:
-    """Number of values per column (a handful of numbers), checked against `limit`."""
+def vocabulary_sizes(dictionary: DataFrame, columns: tuple[str, ...] = CATEGORICAL) -> dict[str, int]:
+    """Number of values per column (a handful of numbers)."""
     rows = dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()
     sizes = {c: 0 for c in columns}
     sizes.update({r["column"]: int(r["k"]) for r in rows})
-    too_wide = {c: k for c, k in sizes.items() if k > limit}
-    if too_wide:
-        raise ValueError(f"vocabulary larger than {limit} values: {too_wide}")
     return sizes
 
 
@@ -55,15 +49,14 @@ def index_categories(df: DataFrame, dictionary: DataFrame, columns: tuple[str, .
     """Adds `<column>_indexed` (double) for each column by lookup in the dictionary.
 
     `how='inner'` drops rows holding a value outside the vocabulary; 'left'
-    keeps them with a NULL index.  The dictionary side is broadcast: callers
-    check its size with `vocabulary_sizes` first.
+    keeps them with a NULL index.
     """
     out = df
     for c in columns:
         lookup = dictionary.where(F.col("column") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("idx").cast("double").alias(f"{c}_indexed")
         )
-        out = out.join(F.broadcast(lookup), category_text(c) == F.col(f"_v_{c}"), how).drop(f"_v_{c}")
+        out = out.join(lookup, category_text(c) == F.col(f"_v_{c}"), how).drop(f"_v_{c}")
     return out
 
 

@@ -3,7 +3,7 @@
 `skew_join` is an inner equi-join that stays balanced when a few keys hold a
 large share of one side: keys above a share of the left side are found with
 one grouped count (at most 1/share of them, so their list is broadcast
-safely), their left rows are spread over `buckets` salt values and their
+safely), their left rows are spread over salt values by the size of the key and their
 right rows are copied once per salt value.  Every other key joins as usual
 on salt 0.  Adaptive execution may still split large partitions further.
 """
@@ -14,31 +14,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001  # a key holding more than this share of the left side is salted
-SALT_BUCKETS = 32
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding more than `share` of the rows: at most 1/share of them."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    """Keys holding more than `share` of the rows (at most 1/share of them), each with its number of salt values.
+
+    A key gets as many salt values as it has shares, so no salt value holds more than one.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
     # The total comes from the per-key counts, so Spark reuses their shuffle
     # instead of scanning the input again.
     total = counts.select(F.sum("_c")).scalar()
-    return counts.where(F.col("_c") > total * F.lit(share)).select(F.col(key).alias("_hot_key"))
+    return counts.where(F.col("_c") > total * F.lit(share)).select(
+        F.col(key).alias("_hot_key"), F.ceil(F.col("_c") / (total * F.lit(share))).cast("int").alias("_hot"))
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, row_id: list[str], share: float = HOT_SHARE,
-              buckets: int = SALT_BUCKETS) -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, key: str, row_id: list[str], share: float = HOT_SHARE) -> DataFrame:
     """Inner equi-join on `key` with hot keys salted; returns all columns of both sides.
 
     `row_id` names left columns that identify a row, so each row's salt is
     fixed and a recomputed task sends it to the same place.
     """
-    hot = F.broadcast(hot_keys(left, key, share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(left, key, share))
     lh = left.join(hot, left[key] == hot["_hot_key"], "left").drop("_hot_key")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.lit(buckets))).otherwise(F.lit(0))
+    salt = F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.col("_hot"))).otherwise(F.lit(0))
     lh = lh.withColumn("_salt", salt.cast("int")).drop("_hot")
     rh = right.join(hot, right[key] == hot["_hot_key"], "left").drop("_hot_key")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    copies = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.col("_hot") - 1)).otherwise(F.array(F.lit(0)))
     rh = rh.withColumn("_salt", F.explode(copies)).drop("_hot")
     return lh.join(rh, [key, "_salt"], "inner").drop("_salt")
 

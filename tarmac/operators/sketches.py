@@ -1,55 +1,23 @@
-"""Heavy hitters in one pass with bounded memory (Misra-Gries summaries).
-
-Each task reads its rows in Arrow batches and keeps at most `k` counters:
-a batch's counts are added, and whenever more than k keys are held, the
-(k+1)-th largest count is subtracted from all and non-positive counters are
-dropped.  Each summary undercounts any key by at most n_task / (k + 1), and
-summing the summaries of all tasks undercounts by at most N / (k + 1)
-(Agarwal et al., "Mergeable Summaries", PODS 2012).  The per-task summaries
-are merged with a grouped sum in Spark; only k rows per task are shuffled.
-"""
+"""Heavy hitters in one pass with bounded memory, through Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "key string, c long, is_total boolean"
-
-
-def _summaries(column: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            counts = batch[column].value_counts()
-            seen += int(counts.sum())
-            held = held.add(counts, fill_value=0).astype("int64")
-            if len(held) > k:
-                cut = int(held.nlargest(k + 1).iloc[-1])
-                held = held[held > cut] - cut
-        yield pd.DataFrame({"key": held.index.astype(str), "c": held.values.astype("int64"), "is_total": False})
-        yield pd.DataFrame({"key": [None], "c": [seen], "is_total": [True]})
-
-    return run
-
 
 def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tolerance: float = 0.0005) -> DataFrame:
-    """Keys with more than `share` of all rows, with counts estimated within tolerance*N.
+    """Keys with more than `share` of all non-NULL values, with counts estimated within tolerance*N: (key, est).
 
-    Each task keeps k = ceil(1/tolerance) counters, so estimates undercount
-    by at most N/(k+1) < tolerance*N.  A key is reported when its estimate
-    exceeds (share - tolerance)*N: every key above share*N is reported, and
-    none at or below (share - tolerance)*N.  Returns (key, est).
+    The sketch tracks enough values for that error.  A key is reported when
+    its estimate exceeds (share - tolerance)*N: every key above share*N is
+    reported, and none below (share - 2*tolerance)*N.
     """
-    k = math.ceil(1.0 / tolerance)
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summaries(column, k), _SUMMARY_SCHEMA)
-    merged = parts.groupBy("is_total", "key").agg(F.sum("c").alias("c"))
-    n = merged.where("is_total").select(F.sum("c")).scalar()
-    return merged.where(~F.col("is_total") & (F.col("c") > n * F.lit(share - tolerance))).select(
-        F.col("key"), F.col("c").cast("bigint").alias("est")
-    )
+    least = share - tolerance
+    tracked = 5 * math.ceil(1 / tolerance)
+    found = df.select(F.col(column).cast("string").alias("key")).where("key IS NOT NULL").agg(
+        F.expr(f"approx_top_k(key, {math.ceil(1 / least) + 1}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top")).where(F.col("count") > F.col("n") * F.lit(least)).select(
+        F.col("item").alias("key"), F.col("count").cast("bigint").alias("est"))

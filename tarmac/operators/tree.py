@@ -8,7 +8,6 @@ driver; every count over data rows is a distributed aggregate.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -16,7 +15,6 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from tarmac.operators.features import VECTOR_BLOCKS, block_offsets
@@ -81,7 +79,7 @@ def root_split(indexed: DataFrame, sizes: dict[str, int], names: DataFrame) -> D
         split_gain(F.col("n"), F.col("d"), F.col("n_left"), F.col("d_left")).alias("gain"),
         F.col("n_left").cast("bigint").alias("n_left"), (F.col("n") - F.col("n_left")).cast("bigint").alias("n_right"),
     ).orderBy(F.desc("gain"), "feature_idx", "threshold").limit(1)
-    return best.join(F.broadcast(names.select(F.col("idx").alias("feature_idx"), F.col("name").alias("feature_name"))),
+    return best.join(names.select(F.col("idx").alias("feature_idx"), F.col("name").alias("feature_name")),
                      "feature_idx", "left").select("feature_idx", "feature_name", "gain", "n_left", "n_right")
 
 
@@ -113,50 +111,6 @@ def cross_validate(vectors: DataFrame, depths: tuple[int, ...] = DEPTH_GRID, max
     return [float(m) for m in model.avgMetrics], model.bestModel
 
 
-def predict_at_depth(nodes: list[TreeNode], features: Column, depth: int) -> Column:
-    """Prediction of the tree cut at `depth`: the majority label of the node a row reaches."""
-    pairs = [x for n in nodes for x in (F.lit(n.node_id), F.lit(n.prediction))]
-    return F.element_at(F.create_map(*pairs), leaf_of(nodes, features, depth))
-
-
-def cross_validate_by_depth(vectors: DataFrame, path: str, depths: tuple[int, ...] = DEPTH_GRID,
-                            n_folds: int = 3, max_bins: int = MAX_BINS, seed: int = SEED, parallelism: int = 3):
-    """Tune the depth over the `fold` column with one tree per fold; returns (mean F1 per depth, refitted tree).
-
-    Spark grows a tree level by level and a node's split does not depend on
-    the depth limit, so a tree of the largest depth cut at depth d predicts
-    exactly as a tree grown to depth d (every node keeps its majority
-    prediction).  Each fold therefore fits one tree instead of one per
-    depth; every depth is scored on the held-out fold in one pass.  The
-    best depth (ties to the smaller) is refitted on all rows.  Folds are
-    fitted `parallelism` at a time, as Spark's CrossValidator does.
-    """
-    spark = vectors.sparkSession
-    deepest = max(depths)
-
-    def fold_scores(fold: int) -> dict[int, float]:
-        model = tree_estimator(deepest, max_bins, seed).fit(vectors.where(F.col("fold") != fold))
-        model.write().save(f"{path}/fold-{fold}")
-        nodes = tree_nodes(spark, f"{path}/fold-{fold}")
-        held_out = vectors.where(F.col("fold") == fold)
-        lab = F.col("label")
-        aggs = [F.count(F.lit(1)).alias("n"), F.count_if(lab == 0.0).alias("s0"), F.count_if(lab == 1.0).alias("s1")]
-        for d in depths:
-            pred = predict_at_depth(nodes, F.col("features"), d)
-            aggs += [F.count_if(pred == 0.0).alias(f"p0_{d}"), F.count_if(pred == 1.0).alias(f"p1_{d}"),
-                     F.count_if((lab == 0.0) & (pred == 0.0)).alias(f"t0_{d}"),
-                     F.count_if((lab == 1.0) & (pred == 1.0)).alias(f"t1_{d}")]
-        r = held_out.agg(*aggs).first()
-        return {d: _weighted_f1(r["n"], r["s0"], r["s1"], r[f"p0_{d}"], r[f"p1_{d}"], r[f"t0_{d}"], r[f"t1_{d}"])
-                for d in depths}
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_folds))) as pool:
-        per_fold = list(pool.map(inheritable_thread_target(spark)(fold_scores), range(n_folds)))
-    scores = [sum(f[d] for f in per_fold) / n_folds for d in depths]
-    best = max(range(len(depths)), key=lambda i: (scores[i], -depths[i]))
-    return scores, tree_estimator(depths[best], max_bins, seed).fit(vectors)
-
-
 def _weighted_f1(n: int, s0: int, s1: int, p0: int, p1: int, t0: int, t1: int) -> float:
     """Sum over labels with support of share x F1, F1 = 2 TP / (support + predicted)."""
     total = 0.0

@@ -14,8 +14,8 @@ this session, or run the study first.
 from __future__ import annotations
 
 import contextlib
+import hashlib
 import logging
-import os
 import time
 from dataclasses import dataclass
 
@@ -127,7 +127,7 @@ def fit_delay_model(spark: SparkSession, train: DataFrame, path: str) -> tuple[D
             .write.mode("errorifexists").parquet(f"{path}/train_vectors")
     vectors = tree.with_vector(spark.read.parquet(f"{path}/train_vectors")).persist(StorageLevel.MEMORY_AND_DISK)
     with _step("cross-validation"):
-        scores, best = tree.cross_validate_by_depth(vectors, f"{path}/folds")
+        scores, best = tree.cross_validate(vectors)
     vectors.unpersist()
     best.write().save(f"{path}/tree")
     depths = tree.depth_table(spark, tree.DEPTH_GRID, scores)
@@ -204,9 +204,15 @@ def run_study(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/summary")
 
 
+def _study_key(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """A study answers for the files it was trained on: new or replaced files need a new one."""
+    files = hashlib.sha256("\n".join(sorted(flight_lines(spark, folder).inputFiles())).encode()).hexdigest()
+    return work_root(spark), files
+
+
 def study_for(spark: SparkSession, folder: str) -> str:
     """Folder of a finished study of `folder` in this session's work root, running one if needed."""
-    key = (work_root(spark), os.path.abspath(folder))
+    key = _study_key(spark, folder)
     if key not in _STUDIES:
         out = new_run_dir(spark, "delay-study")
         run_study(spark, flight_lines(spark, folder), out)
@@ -220,7 +226,7 @@ def flight_delay_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole study on `folder` and return its summary row."""
     out = new_run_dir(spark, "delay-study")
     summary = run_study(spark, flight_lines(spark, folder), out)
-    _STUDIES[(work_root(spark), os.path.abspath(folder))] = out
+    _STUDIES[_study_key(spark, folder)] = out
     return summary
 
 
@@ -330,7 +336,7 @@ def unseen_test_categories(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit(c).alias("column"), features.category_text(c).alias("value")) for c in CATEGORICAL
     ])).alias("kv")).select("kv.*")
     counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.join(F.broadcast(dictionary.select("column", "value")), ["column", "value"], "left_anti")
+    return counts.join(dictionary.select("column", "value"), ["column", "value"], "left_anti")
 
 
 def test_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tarmac.operators import explore
 from tarmac.operators.explore import known
 from tarmac.operators.sampling import bernoulli_sample, with_label
 from tarmac.operators.upsert import FlightTable, ingest_files, newest_per_id
-from tarmac.session import new_run_dir, read_table, spread
+from tarmac.session import new_run_dir, read_table, spread, written
 from tarmac.sources.flight_json import FIELD_NAMES, FLIGHT_FIELDS, blank_line, flight_quarantine, flight_records
 from tarmac.sources.sinks import write_csv
 
@@ -43,8 +43,8 @@ def flight_json_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that are not one JSON object, or hold a numeric field of the wrong kind."""
-    return flight_quarantine(flight_lines(spark, folder))
+    """Lines that are not one JSON object, or hold a numeric field of the wrong kind, written to a table of their own."""
+    return written(flight_quarantine(flight_lines(spark, folder)), "flight-quarantine")
 
 
 def flight_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,8 +105,7 @@ def flight_files_to_csv(spark: SparkSession, folder: str, out: str | None = None
     """
     out = out or f"{new_run_dir(spark, 'flight-csv')}/flights.csv"
     fl = flights(spark, folder)
-    merged = fl.where(F.col("period") == TRAIN).select(*FIELD_NAMES).unionAll(
-        fl.where(F.col("period") == TEST).select(*FIELD_NAMES))
+    merged = fl.where(F.col("period").isin(TRAIN, TEST)).select(*FIELD_NAMES)
     write_csv(merged, out)
     return merged
 
@@ -255,3 +254,8 @@ def current_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(known("depdelay") >= 40.0).alias("n_delayed"),
         F.avg(known("depdelay")).alias("avg_delay"),
     )
+
+
+def origin_hub_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay rate per scheduled hour at the busiest origin against all other origins, to see whether hub traffic drives delays."""
+    return explore.hub_against_others(flights(spark, folder))

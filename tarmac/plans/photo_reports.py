@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import joins, photos
 from tarmac.operators.sketches import heavy_hitters
-from tarmac.session import new_run_dir, read_table
+from tarmac.session import new_run_dir, read_table, written
 from tarmac.sources.delimited import DROP, FAIL, parse_posts, parse_times, post_quarantine, time_quarantine
 from tarmac.sources.sinks import read_tsv, write_tsv
 
@@ -49,13 +49,13 @@ def photo_likes_join(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def post_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed post lines with a reason ('too_few_fields' or 'empty_likes')."""
-    return post_quarantine(read_table(spark, folder, "post_lines"))
+    """Malformed post lines with a reason ('too_few_fields' or 'empty_likes'), written to a table of their own."""
+    return written(post_quarantine(read_table(spark, folder, "post_lines")), "post-quarantine")
 
 
 def photo_time_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed photo-time lines with a reason ('too_few_fields' or 'empty_time')."""
-    return time_quarantine(read_table(spark, folder, "photo_time_lines"))
+    """Malformed photo-time lines with a reason ('too_few_fields' or 'empty_time'), written to a table of their own."""
+    return written(time_quarantine(read_table(spark, folder, "photo_time_lines")), "photo-time-quarantine")
 
 
 def orphan_photo_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def approx_distinct_photos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_posters(spark: SparkSession, folder: str) -> DataFrame:
-    """Users above 1% of well-formed post lines, found with bounded-memory summaries."""
+    """Users above 1% of well-formed post lines, found with a bounded-memory sketch."""
     hh = heavy_hitters(posts(spark, folder), "user_id", share=0.01)
     return hh.withColumnRenamed("key", "user_id").withColumnRenamed("est", "est_posts")
 

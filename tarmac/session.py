@@ -55,3 +55,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared work root."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` as a table of its own under the shared work root and return the table."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -73,6 +73,17 @@ def blank_line(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
+def _one_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object, with nothing after it.
+
+    The line must parse as the only element of an array and as a member's
+    value.  Text after the object breaks at least one of the two.
+    """
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<_id:string>>", JSON_OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), f"v string, {_CORRUPT} string", JSON_OPTIONS)
+    return (F.coalesce(F.size(elements), F.lit(0)) == 1) & member[_CORRUPT].isNull()
+
+
 def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no", "received_at")) -> DataFrame:
     """Parse landing rows into flight records.
 
@@ -103,7 +114,8 @@ def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_
         # Spark's reader stops after the first complete value, so text after
         # the object is caught here: one JSON object ends in "}".
         F.coalesce(F.col(f"_r.{_CORRUPT}").isNotNull(), F.lit(False))
-        | ~F.expr("endswith(trim(TRAILING ' \t\r\n' FROM line), '}')"),
+        | ~F.expr("endswith(trim(TRAILING ' \t\r\n' FROM line), '}')")
+        | (line.rlike(r"\}\s*\S") & ~_one_object(line)),
     )
     fields: list[Column] = []
     bad = F.lit(False)

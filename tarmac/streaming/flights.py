@@ -72,33 +72,25 @@ def start_carrier_counts(lines: DataFrame, out: str, checkpoint: str, trigger: d
 
 
 DAILY_SCHEMA = "flight_date date, carrier string, n_flights bigint, n_delayed bigint"
-_DAILY_STATE_SCHEMA = "event_time timestamp, flight_date date, carrier string, n_flights bigint, n_delayed bigint"
 
-
-def start_daily_counts(lines: DataFrame, out: str, checkpoint: str, lateness: str = "90 days",
-                       trigger: dict | None = None) -> StreamingQuery:
+def start_daily_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Flights and delayed flights per flight date and carrier, in event time.
 
-    The event time is the flight date, capped at the delivery day: a record
-    never claims to come from the future, so one mistyped far-future date
-    cannot push the watermark ahead of what has landed.  The watermark
-    trails the newest event time by `lateness`, longer than the longest
-    delivery delay, so no late record is dropped while state for
-    long-closed dates can be released.  Each batch's updated groups are
-    merged into the state kept under `out`; `daily_counts_result` reads it.
+    The state is one row per flight date and carrier, so it is kept for good
+    and a record counts however late or out of order its file lands.  Each
+    batch's updated groups are merged into the counts kept under `out`;
+    `daily_counts_result` reads them.
     """
     spark = lines.sparkSession
     rec = labelled_records(lines).withColumn("flight_date", flight_date_from_id("_id")) \
-        .where(F.col("flight_date").isNotNull()) \
-        .withColumn("event_time", F.least(F.col("flight_date").cast("timestamp"),
-                                          F.date_trunc("day", F.col("received_at").cast("timestamp"))))
-    counts = rec.withWatermark("event_time", lateness).groupBy("event_time", "flight_date", "carrier").agg(
+        .where(F.col("flight_date").isNotNull())
+    counts = rec.groupBy("flight_date", "carrier").agg(
         F.count(F.lit(1)).alias("n_flights"), F.sum("label").cast("bigint").alias("n_delayed"))
     sink = BatchSink(spark, out)
-    keys = ("event_time", "flight_date", "carrier")
+    keys = ("flight_date", "carrier")
 
     def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        before = sink.latest("counts", _DAILY_STATE_SCHEMA)
+        before = sink.latest("counts", DAILY_SCHEMA)
         match = F.lit(True)
         for k in keys:
             match = match & before[k].eqNullSafe(batch[k])
@@ -110,9 +102,7 @@ def start_daily_counts(lines: DataFrame, out: str, checkpoint: str, lateness: st
 
 def daily_counts_result(spark: SparkSession, out: str) -> DataFrame:
     """The daily counts kept by `start_daily_counts`, one row per (flight_date, carrier)."""
-    state = BatchSink(spark, out).latest("counts", _DAILY_STATE_SCHEMA)
-    return state.groupBy("flight_date", "carrier").agg(
-        F.sum("n_flights").cast("bigint").alias("n_flights"), F.sum("n_delayed").cast("bigint").alias("n_delayed"))
+    return BatchSink(spark, out).latest("counts", DAILY_SCHEMA)
 
 
 def start_scoring(lines: DataFrame, model_path: str, out: str, checkpoint: str,

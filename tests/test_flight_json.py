@@ -14,6 +14,10 @@ FULL = ('{"_id":"AB_2017-01-05_XXA_XXB_1","dofW":4,"carrier":"AB","origin":"XXA"
 # Made-up lines for the test: each exercises one delivery fault.
 ODD_LINES = [
     FULL,
+    FULL + ' {"x":1}',                                # a second object after the first
+    FULL + "}",                                       # text after the object that also ends in "}"
+    FULL + " junk}",
+    FULL + "],[" + FULL,
     FULL + "   ",                                   # trailing white space
     FULL.replace('"depdelay":12.0', '"depdelay":NaN'),      # bare NaN token
     FULL.replace('"depdelay":12.0', '"depdelay":"NaN"'),    # quoted NaN is a string
@@ -106,4 +110,4 @@ def test_scan_keeps_every_line_and_plans_no_python(spark):
     assert parsed.count() == sum(1 for line in ODD_LINES if line.strip())
     plan = plan_text(parsed)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert parsed.where(F.col("_id").isNull()).count() == 5
+    assert parsed.where(F.col("_id").isNull()).count() == 9

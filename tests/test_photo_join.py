@@ -75,7 +75,7 @@ def test_join_equals_nested_loop_with_hot_keys(spark):
 def test_skew_join_salts_only_hot_keys(spark):
     left = spark.createDataFrame([(i, "hot" if i % 2 else f"k{i}") for i in range(400)], "rid long, k string")
     right = spark.createDataFrame([("hot", "r1"), ("k2", "r2")], "k string, v string")
-    out = skew_join(left, right, "k", row_id=["rid"], share=0.1, buckets=8)
+    out = skew_join(left, right, "k", row_id=["rid"], share=0.1)
     assert out.count() == 201
     assert "CartesianProduct" not in plan_text(out)
 

@@ -20,10 +20,10 @@ def test_plan_has_no_cross_join_or_python(spark, data_dir, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
-def test_heavy_hitters_use_one_batched_python_pass(spark, data_dir):
+def test_heavy_hitters_scan_once_without_python(spark, data_dir):
     plan = plan_text(pr.approx_heavy_posters(spark, os.path.join(data_dir, "sf0.001")))
-    assert "MapInPandas" in plan
-    assert "BatchEvalPython" not in plan
+    assert "Python" not in plan and "MapInPandas" not in plan
+    assert plan.count("Location: InMemoryFileIndex") == 1
 
 
 def test_flight_reports_read_only_the_columns_they_need(spark, data_dir):

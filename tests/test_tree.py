@@ -85,12 +85,3 @@ def test_cross_validation_picks_best_depth(spark):
     chosen = [r for r in table if r["is_best"]]
     assert len(chosen) == 1 and chosen[0]["mean_f1"] == max(scores)
     assert best.getOrDefault("maxDepth") == chosen[0]["depth"]
-
-
-def test_depth_search_by_cutting_one_tree_equals_cross_validator(spark, workdir):
-    vec = _vectors(spark, n=600).withColumn("fold", (F.col("rid") % 3).cast("int"))
-    expected, _ = tree.cross_validate(vec, depths=(1, 2, 3), parallelism=1)
-    got, best = tree.cross_validate_by_depth(vec, f"{workdir}/cv", depths=(1, 2, 3))
-    assert got == pytest.approx(expected, rel=1e-12)
-    chosen = max(range(3), key=lambda i: (got[i], -i)) + 1
-    assert best.getOrDefault("maxDepth") == chosen
