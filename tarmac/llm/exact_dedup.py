@@ -84,6 +84,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with one row of each group of equal texts, in its own columns."""
     gone = copy_groups(docs, id_col, text_col).filter(~F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias("_gone"))
+    gone = scratch_table(gone, "dedup-gone")
     return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
 
 

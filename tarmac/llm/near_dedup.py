@@ -197,7 +197,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int,
         linked = roots != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
 
-    return docs.join(placed, "id").groupBy("root", "block_a", "block_b").applyInArrow(link, "a bigint, b bigint")
+    # One plan at every size: texts move once by id, then those of loose groups by group.
+    return docs.join(placed.hint("merge"), "id").groupBy("root", "block_a", "block_b").applyInArrow(link, "a bigint, b bigint")
 
 
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
@@ -225,6 +226,7 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with one text of each component, that of the smallest id, in its own columns."""
     gone = near_groups(docs, size, percent, id_col, text_col).filter("id <> component_id").select(F.col("id").alias("_gone"))
+    gone = scratch_table(gone, "near-gone")
     return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
 
 
