@@ -36,7 +36,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids per document, and whether they decode to the text again."""
     vocabulary = bpe.load(spark)
     text = F.coalesce("text", F.lit(""))
-    encoded = spread(docs).select("doc_id", "lang", "source", text.alias("text"), bpe.encode(vocabulary, text).alias("token_ids"))
+    texts = spread(docs).select("doc_id", "lang", "source", text.alias("text"))
+    encoded = bpe.with_tokens(texts, vocabulary, F.col("text"))
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (bpe.decode(vocabulary, F.col("token_ids")) == F.col("text")).alias("lossless"))
 

@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -324,11 +325,24 @@ def encode(vocabulary, text: Column) -> Column:
     return F.arrow_udf(ids, "array<int>")(text)
 
 
+def with_tokens(docs: DataFrame, vocabulary, text: Column, name: str = "token_ids") -> DataFrame:
+    """`docs` with the token ids of `text` in the column `name`.
+
+    The ids pass through a one-element generator. Without it, Spark would encode every text
+    once more inside any later Python function that reads them, such as `decode`.
+    """
+    return docs.select("*", F.inline(F.array(F.struct(encode(vocabulary, text).alias(name)))))
+
+
 def decode(vocabulary, ids: Column) -> Column:
     """The text of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD. NULL gives an empty text."""
     def text(rows: pa.Array) -> pa.Array:
-        tokens = vocabulary.value.tokens
-        return pa.array((b"".join([tokens[i] or b"" for i in row.as_py() or ()]).decode("utf-8", "replace") for row in rows), pa.string())
+        tokens = pa.array([token or b"" for token in vocabulary.value.tokens], pa.large_binary())
+        found = tokens.take(rows.flatten())  # its buffer holds the bytes of all tokens in order
+        starts = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())]).astype(np.int64)
+        ends = starts[np.cumsum([0, *(n or 0 for n in rows.value_lengths().to_pylist())])].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        return pa.array([str(data[i:j], "utf-8", "replace") for i, j in zip(ends, ends[1:])], pa.string())
 
     return F.arrow_udf(text, "string")(ids)
 
@@ -349,7 +363,8 @@ def encode_documents(docs: DataFrame, file: str | None = None, id_col: str = "do
     decoded_sha256. Repeated rows stay; an empty table gives an empty result.
     """
     vocabulary = load(docs.sparkSession, file)
-    encoded = spread(docs.select(id_col, text_col)).select(id_col, encode(vocabulary, F.col(text_col)).alias("ids"))
+    texts = spread(docs.select(F.col(id_col), F.col(text_col).alias("_text")))
+    encoded = with_tokens(texts, vocabulary, F.col("_text"), "ids")
     return encoded.select(
         id_col, F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
