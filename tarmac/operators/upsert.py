@@ -25,10 +25,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import read_if_written
 from tarmac.sources.flight_json import FIELD_NAMES, flight_schema, parse_flight_lines, quarantine_reason
 
 TABLE_COLUMNS = FIELD_NAMES + ("received_at",)
@@ -62,10 +62,7 @@ class FlightTable:
         self._units: set[str] | None = None
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/log")
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, f"{self.root}/log", _LOG_SCHEMA)
 
     def _commits(self) -> list[tuple[int, str, str]]:
         """(commit, attempt, kind) of every commit, oldest first: one row per commit."""

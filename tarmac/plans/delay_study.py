@@ -7,14 +7,14 @@ on the downsample, cross-validates the tree depth over hash folds on a
 written table of feature vectors, saves the tuned model with its
 vocabularies, scores the test period and writes the rule table.
 
-The per-step jobs below reuse the model saved by a study of the same input in
-this session, or run the study first.
+Finished studies are recorded in a table in the shared folder. The per-step jobs
+below reuse the newest study of the same landing files, also one of an earlier
+session, or run the study first.
 """
 
 from __future__ import annotations
 
 import contextlib
-import hashlib
 import logging
 import time
 from dataclasses import dataclass
@@ -35,11 +35,11 @@ from tarmac.operators.sampling import (
     with_label,
 )
 from tarmac.plans.flight_reports import TEST, TRAIN, flight_lines
-from tarmac.session import new_run_dir, work_root
+from tarmac.session import new_run_dir, read_if_written, shared_root, work_root
 from tarmac.sources.flight_json import FIELD_NAMES, flight_records
 from tarmac.sources.sinks import write_csv
 
-_STUDIES: dict[tuple[str, str], str] = {}
+_STUDY_RECORD = "files string, path string, finished timestamp"
 log = logging.getLogger("tarmac.delay_study")
 
 
@@ -204,30 +204,40 @@ def run_study(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/summary")
 
 
-def _study_key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """A study answers for the files it was trained on: new or replaced files need a new one."""
-    files = hashlib.sha256("\n".join(sorted(flight_lines(spark, folder).inputFiles())).encode()).hexdigest()
-    return work_root(spark), files
+def _landed_files(spark: SparkSession, folder: str) -> str:
+    """Fingerprint of the landing files by path, size and time of change; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/flight_lines.parquet")
+    key = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count(F.lit(1)), F.sum(key)).first()
+    return f"{n}:{total}"
+
+
+def _studies(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/finished-delay-studies"
+
+
+def _run_recorded(spark: SparkSession, folder: str, files: str) -> tuple[str, DataFrame]:
+    """Run a study of `folder` and record its folder and the files it was trained on."""
+    out = new_run_dir(spark, "delay-study")
+    summary = run_study(spark, flight_lines(spark, folder), out)
+    record = spark.createDataFrame([(files, out)], "files string, path string").withColumn("finished", F.current_timestamp())
+    record.coalesce(1).write.mode("append").parquet(_studies(spark))
+    return out, summary
 
 
 def study_for(spark: SparkSession, folder: str) -> str:
-    """Folder of a finished study of `folder` in this session's work root, running one if needed."""
-    key = _study_key(spark, folder)
-    if key not in _STUDIES:
-        out = new_run_dir(spark, "delay-study")
-        run_study(spark, flight_lines(spark, folder), out)
-        _STUDIES[key] = out
-    return _STUDIES[key]
+    """Folder of the newest finished study of the landing files in `folder`, running one if there is none."""
+    files = _landed_files(spark, folder)
+    studies = read_if_written(spark, _studies(spark), _STUDY_RECORD)
+    newest = None if studies is None else studies.where(F.col("files") == files).orderBy(F.desc("finished")).first()
+    return newest["path"] if newest else _run_recorded(spark, folder, files)[0]
 
 
 # Jobs over one folder of landing tables -------------------------------------------------
 
 def flight_delay_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole study on `folder` and return its summary row."""
-    out = new_run_dir(spark, "delay-study")
-    summary = run_study(spark, flight_lines(spark, folder), out)
-    _STUDIES[_study_key(spark, folder)] = out
-    return summary
+    return _run_recorded(spark, folder, _landed_files(spark, folder))[1]
 
 
 def _study(spark: SparkSession, folder: str) -> tuple[str, DelayModel]:

@@ -3,9 +3,8 @@
 The serving model is the one trained by the delay study on the first period.
 When a newer period has landed, a candidate is trained on every flight dated
 before the most recent `eval_days` days, and both models are scored on the
-flights of those recent days (each with its own vocabularies).  The
-candidate replaces the serving model only when its weighted F1 is higher;
-the decision is written to a pointer table that scoring jobs read.
+flights of those recent days that both can score.  The candidate is marked as
+serving only when its weighted F1 is higher; the decision is written beside it.
 """
 
 from __future__ import annotations
@@ -33,17 +32,21 @@ def refresh_model(spark: SparkSession, lines: DataFrame, serving_path: str, out:
     flight_records(lines).withColumn("flight_date", flight_date_from_id("_id")) \
         .write.mode("errorifexists").parquet(f"{out}/flights")
     dated = spark.read.parquet(f"{out}/flights")
-    newest = dated.select(F.max("flight_date")).first()[0]
+    # No flight is delivered before its day: a later date is a typing error and must not move the window.
+    newest = dated.where(F.col("flight_date") <= F.to_date("received_at")).select(F.max("flight_date")).first()[0]
     if newest is None:
         raise ValueError("no dated flights landed")
     cutoff = newest - dt.timedelta(days=eval_days - 1)
-    recent = dated.where(F.col("flight_date") >= F.lit(cutoff))
+    recent = dated.where(F.col("flight_date").between(F.lit(cutoff), F.lit(newest)))
     history = dated.where(F.col("flight_date") < F.lit(cutoff))
     candidate, _ = fit_delay_model(spark, history, f"{out}/candidate")
     serving = load_delay_model(spark, serving_path)
+    scored = {name: score_flights(dm, recent) for name, dm in (("serving", serving), ("candidate", candidate))}
+    line = ["file", "line_no"]
+    common = scored["serving"].select(line).intersect(scored["candidate"].select(line))
     scores = {}
-    for name, dm in (("serving", serving), ("candidate", candidate)):
-        r = tree.f1_report(score_flights(dm, recent)).first()
+    for name, rows in scored.items():
+        r = tree.f1_report(rows.join(common, line, "left_semi")).first()
         scores[name] = (int(r["n"]), r["weighted_f1"])
     promote = (scores["candidate"][1] or 0.0) > (scores["serving"][1] or 0.0)
     rows = [

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LANDING_TABLES = ("flight_lines", "post_lines", "photo_time_lines")
@@ -52,6 +53,27 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, where later sessions look too.
+
+    Spark gives each session a subfolder of its own there (`work_root`). A local
+    session without the setting has only that one.
+    """
+    root = work_root(spark)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return conf.rstrip("/") if conf else root
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at `path`, or None where nothing was written yet; any other fault, such as a denied read, is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared work root."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

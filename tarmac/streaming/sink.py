@@ -12,9 +12,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.session import read_if_written
+
 _LOG_SCHEMA = "batch_id long, attempt string"
 
 
@@ -27,10 +28,7 @@ class BatchSink:
         self._done: set[int] | None = None  # committed batch ids, read from the log once per run
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, f"{self.root}/_commits", _LOG_SCHEMA)
 
     def committed(self, batch_id: int) -> bool:
         """Whether a batch is in the log; the log is read once, then kept up to date here (one writer)."""

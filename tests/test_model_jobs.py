@@ -113,11 +113,21 @@ def test_model_refresh_reports_one_serving_model(spark, folder):
     rows = {r["model"]: r for r in refresh.model_refresh_on_new_files(spark, folder).collect()}
     assert sorted(rows) == ["candidate", "serving"]
     assert sum(r["serving"] for r in rows.values()) == 1
-    assert rows["serving"]["n_eval"] > 0 and rows["candidate"]["n_eval"] > 0
+    assert rows["serving"]["n_eval"] == rows["candidate"]["n_eval"] > 0
     better = rows["candidate"]["weighted_f1"] > rows["serving"]["weighted_f1"]
     assert rows["candidate"]["serving"] == better
 
 
+def test_later_sessions_reuse_the_saved_study(spark, folder, monkeypatch):
+    study = ds.study_for(spark, folder)
+
+    def no_training(*args):
+        raise AssertionError("a finished study was run again")
+
+    monkeypatch.setattr(ds, "run_study", no_training)
+    assert ds.study_for(spark.newSession(), folder) == study
+
+
 def test_tree_root_matches_exhaustive_split_search(spark, folder):
     best = ds.tree_root_split(spark, folder).first()
     nodes = ds.train_decision_tree(spark, folder).collect()
