@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import regex
@@ -28,86 +29,128 @@ FUZZY_FROM = 6
 WINDOW = 4
 #: Words that report what someone else said (English, German, French, Spanish).
 REPORTING = frozenset("said says wrote writes called quote quoted sagte schrieb nannte zitat dit écrit appelé citation dijo escribió llamó cita".split())
-QUOTES = "\"“”„«»"
+QUOTE = regex.compile("[\"“”„«»]")
 FEATURES = ("abuse", "terms", "density", "near_misses")
 CACHED_WORDS = 500_000
+#: Longer tokens, as in scripts without spaces, are searched each time; a context reaches as far into them.
+LONGEST_KEPT = 64
+
+
+@dataclass(eq=False)
+class _State:
+    """Places in the trie that the letters read so far may have reached: (term beginning, edits)."""
+
+    places: frozenset[tuple[str, int]]
+    #: The best term complete here: (-edits, letters, term).
+    hit: tuple[int, int, str] | None
+    next: dict[str, _State] = field(default_factory=dict)
 
 
 class Lexicon:
-    """A trie of word beginnings, searched with one edit allowed after the first letter."""
+    """Finds the term that a word begins with, one edit allowed after the first letter.
+
+    The trie of all terms is intersected with a Levenshtein automaton. A joint state
+    is worked out when a word first reaches it and then kept, so most words cost a
+    few look-ups. The number of states depends on the terms, not on the texts.
+    """
 
     def __init__(self, terms: Iterable[str]):
-        self.root: dict = {}
-        for term in terms:
-            node = self.root
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = term
+        self.terms = frozenset(terms)
+        self.letters: dict[str, set[str]] = {}
+        for term in self.terms:
+            for n, letter in enumerate(term):
+                self.letters.setdefault(term[:n], set()).add(letter)
+        self.alphabet = frozenset("".join(self.terms))
+        self.states: dict[frozenset[tuple[str, int]], _State] = {}
+        self.start = self._state({("", 0)})
+
+    def _after(self, node: str) -> set[str]:
+        return self.letters.get(node, set())
+
+    def _state(self, places: set[tuple[str, int]]) -> _State:
+        key = frozenset((node, edits) for node, edits in places if edits == 0 or (node, 0) not in places)
+        if key not in self.states:
+            complete = {(node, edits) for node, edits in key if node in self.terms}
+            complete |= {(node + last, 1) for node, edits in key if node and edits == 0
+                         for last in self._after(node) if node + last in self.terms}
+            hits = [(-edits, len(term), term) for term, edits in complete if edits == 0 or len(term) >= FUZZY_FROM]
+            self.states[key] = _State(key, max(hits, default=None))
+        return self.states[key]
+
+    def _step(self, state: _State, letter: str) -> _State:
+        letter = letter if letter in self.alphabet else ""
+        if letter not in state.next:
+            places = {(node + letter, edits) for node, edits in state.places if letter in self._after(node)}
+            for node in (node for node, edits in state.places if node and edits == 0):
+                places.add((node, 1))  # a letter too many
+                for other in self._after(node):
+                    places.add((node + other, 1))  # a wrong letter
+                    if letter in self._after(node + other):
+                        places.add((node + other + letter, 1))  # a letter left out
+            state.next[letter] = self._state(places)
+        return state.next[letter]
 
     def find(self, word: str) -> tuple[str, int] | None:
-        """The term that `word` begins with and the number of edits (0 or 1); the fewest edits and longest term win.
-
-        Bit i of a state says that the trie path so far matches the first i letters
-        of the word, without (`exact`) or with one (`edited`) edit.
-        """
-        at = {letter: 0 for letter in word}
-        for i, letter in enumerate(word):
-            at[letter] |= 1 << i
-        best, stack = None, [(self.root, 1, 0, 0)]
-        while stack:
-            node, exact, edited, depth = stack.pop()
-            if term := node.get(""):
-                edits = 0 if exact else 1
-                if (edits == 0 or len(term) >= FUZZY_FROM) and (best is None or (-edits, len(term)) > (-best[1], len(best[0]))):
-                    best = term, edits
-            for letter, child in node.items():
-                if letter:
-                    here = at.get(letter, 0)
-                    kept = (exact & here) << 1
-                    changed = (edited & here) << 1
-                    if depth:  # replaced, added or left out letter
-                        changed |= exact << 1 | exact | kept << 1
-                    changed &= (2 << len(word)) - 1
-                    if kept or changed:
-                        stack.append((child, kept, changed, depth + 1))
-        return best
+        """The term that `word` begins with and its edits (0 or 1); the fewest edits and then the longest term win."""
+        best, state = None, self.start
+        for letter in word:
+            state = state.next.get(letter) or self._step(state, letter)
+            if not state.places:
+                break
+            if state.hit and (best is None or state.hit > best):
+                best = state.hit
+        return best and (best[2], -best[0])
+
+
+@dataclass(frozen=True)
+class Hit:
+    """A term found in a token, at token[start:end]."""
+
+    term: str
+    edits: int
+    start: int
+    end: int
 
 
 class Scorer:
-    """Turns texts into FEATURES, remembering words."""
+    """Turns texts into FEATURES, remembering the tokens between white space."""
 
     def __init__(self, terms: Iterable[str]):
         self.lexicon = Lexicon(terms)
-        self.known: dict[str, tuple[str, int] | None] = {}
+        self.known: dict[str, tuple[Hit, ...]] = {}
 
-    def _find(self, word: str) -> tuple[str, int] | None:
-        if word not in self.known:
+    def _search(self, token: str) -> tuple[Hit, ...]:
+        spans = [(0, len(token))] if token.isalpha() else [m.span() for m in WORD.finditer(token)]
+        hits = tuple(Hit(*found, start, end) for start, end in spans if (found := self.lexicon.find(token[start:end])))
+        if len(token) <= LONGEST_KEPT:
             if len(self.known) >= CACHED_WORDS:
-                self.known = {}
-            self.known[word] = self.lexicon.find(word)
-        return self.known[word]
+                self.known.clear()
+            self.known[token] = hits
+        return hits
 
     def features(self, text: str) -> tuple[float, ...]:
-        lowered = text.lower()
-        words = WORD.findall(lowered)
-        hits = [(i, *found) for i, word in enumerate(words) if (found := self._find(word))]
-        if not hits:
+        tokens, known = text.lower().split(), self.known
+        found = []
+        for i, token in enumerate(tokens):
+            hits = known.get(token)
+            if hits is None:
+                hits = self._search(token)
+            if hits:
+                found += [(i, hit) for hit in hits]
+        if not found:
             return (0.0,) * len(FEATURES)
-        spans = [m.span() for m in WORD.finditer(lowered)] if any(q in text for q in QUOTES) else None
-        abuse = sum(self._context(lowered, words, spans, i) for i, _, edits in hits if edits == 0)
-        near = sum(self._context(lowered, words, spans, i) for i, _, edits in hits if edits)
-        return math.log1p(abuse), len({term for _, term, edits in hits if not edits}), min(1.0, 10 * abuse / len(words)), math.log1p(near)
+        abuse = sum(self._context(tokens, i, hit) for i, hit in found if hit.edits == 0)
+        near = sum(self._context(tokens, i, hit) for i, hit in found if hit.edits)
+        return (math.log1p(abuse), len({hit.term for _, hit in found if not hit.edits}), min(1.0, 10 * abuse / len(tokens)),
+                math.log1p(near))
 
     @staticmethod
-    def _context(text: str, words: list[str], spans: list[tuple[int, int]] | None, i: int) -> float:
+    def _context(tokens: list[str], i: int, hit: Hit) -> float:
         """1 for a plain hit, less when the words around it show a quotation."""
-        first, last = max(0, i - WINDOW), min(len(words), i + WINDOW + 1)
-        score = 0.4 if REPORTING.intersection(words[first:last]) else 1.0
-        if spans:
-            before, after = text[spans[first][0]:spans[i][0]], text[spans[i][1]:spans[last - 1][1] + 1]
-            if any(q in before for q in QUOTES) and any(q in after for q in QUOTES):
-                score *= 0.4
-        return score
+        before = " ".join([*tokens[max(0, i - WINDOW):i], tokens[i][max(0, hit.start - LONGEST_KEPT):hit.start]])
+        after = " ".join([tokens[i][hit.end:hit.end + LONGEST_KEPT], *tokens[i + 1:i + WINDOW + 1]])
+        score = 1.0 if REPORTING.isdisjoint(WORD.findall(before + " " + after)) else 0.4
+        return 0.4 * score if QUOTE.search(before) and QUOTE.search(after) else score
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import hashlib
 import io
 import os
+import random
 import zipfile
 
 import pytest
@@ -110,3 +111,22 @@ def test_lexicon_finds_misspellings_and_discounts_quotes():
     scorer = toxicity.Scorer(["stupid", "scum"])
     assert scorer.features("you are stupid today")[0] > scorer.features('she said "stupid" today')[0] > 0
     assert scorer.features("") == (0.0,) * 4
+
+
+def test_lexicon_finds_what_plain_edit_distance_finds():
+    def one_edit(term):
+        """Every string one edit from `term`, its first letter unchanged."""
+        yield from (term[:i] + term[i + 1:] for i in range(1, len(term)))
+        for letter in "abcx":
+            yield from (term[:i] + letter + term[i + 1:] for i in range(1, len(term)))
+            yield from (term[:i] + letter + term[i:] for i in range(1, len(term) + 1))
+
+    terms = ["abcabc", "abccba", "acbacbb", "bca", "bcab", "caabbca"]
+    lexicon = toxicity.Lexicon(terms)
+    draw = random.Random(5)
+    for _ in range(3000):
+        word = "".join(draw.choices("abcx", k=draw.randint(0, 9)))
+        exact = [t for t in terms if word.startswith(t)]
+        near = [t for t in terms if len(t) >= toxicity.FUZZY_FROM and any(word.startswith(e) for e in one_edit(t))]
+        expected = (max(exact, key=lambda t: (len(t), t)), 0) if exact else (max(near, key=lambda t: (len(t), t)), 1) if near else None
+        assert lexicon.find(word) == expected, word
