@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import read_if_written
+from tarmac.session import read_if_written, written
 from tarmac.sources.flight_json import FIELD_NAMES, flight_schema, parse_flight_lines, quarantine_reason
 
 TABLE_COLUMNS = FIELD_NAMES + ("received_at",)
@@ -73,10 +73,9 @@ class FlightTable:
         return list(self._known)
 
     def is_applied(self, unit: str) -> bool:
-        """Whether a unit (a file name or a stream batch id) has been applied."""
+        """Whether a stream batch has been applied; for files, join with `applied_units`."""
         if self._units is None:
-            log = self._log()
-            self._units = set() if log is None else {r["unit"] for r in log.select("unit").distinct().collect()}
+            self._units = {r["unit"] for r in self.applied_units().collect()}
         return unit in self._units
 
     def applied_units(self) -> DataFrame:
@@ -114,8 +113,14 @@ class FlightTable:
             return self.spark.createDataFrame([], "file string, line_no long, reason string, line string")
         return self.spark.read.schema("file string, line_no long, reason string, line string").parquet(*paths)
 
-    def commit(self, lines: DataFrame, units: list[str]) -> int:
-        """Apply landing lines as one commit covering `units`; returns the commit number."""
+    def commit(self, lines: DataFrame, units: DataFrame | list[str]) -> int:
+        """Apply landing lines as one commit covering `units` (names, or a table of them in column `unit`); returns its number."""
+        if isinstance(units, DataFrame):
+            self._units = None
+        else:
+            if self._units is not None:
+                self._units.update(units)
+            units = self.spark.createDataFrame([(u,) for u in units], "unit string")
         commits = self._commits()
         number = commits[-1][0] + 1 if commits else 1
         attempt = f"{number:08d}-{uuid.uuid4().hex[:12]}"
@@ -132,34 +137,42 @@ class FlightTable:
             loaded = self._versions(commits).unionByName(loaded)
         newest_per_id(loaded).write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}")
         rejected.write.mode("errorifexists").parquet(f"{self.root}/quarantine/{attempt}")
-        log_rows = [(number, attempt, kind, u) for u in units]
-        self.spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        log_rows = units.select(F.lit(number).cast("long").alias("commit"), F.lit(attempt).alias("attempt"),
+                                F.lit(kind).alias("kind"), "unit")
+        log_rows.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         parsed.unpersist()
         if self._known is not None:
             self._known.append((number, attempt, kind))
-        if self._units is not None:
-            self._units.update(units)
         return number
 
 
-def ingest_files(lines: DataFrame, table: FlightTable, files_per_commit: int = 32,
+def pending_files(lines: DataFrame, table: FlightTable) -> DataFrame:
+    """Names (`unit`) of the landed files not yet in `table`, written once so that a commit logs exactly what it read."""
+    names = lines.select(F.col("file").alias("unit")).where("unit IS NOT NULL").distinct()
+    return written(names.join(table.applied_units(), "unit", "left_anti"), "pending-files")
+
+
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the files named in `files` (column `unit`)."""
+    return lines.join(files, lines["file"] == files["unit"], "left_semi")
+
+
+def ingest_files(lines: DataFrame, table: FlightTable, deliveries_per_commit: int = 32,
                  max_commits: int | None = None) -> int:
-    """Apply landed files not yet in `table`, `files_per_commit` files per commit.
+    """Apply landed files not yet in `table`, up to `deliveries_per_commit` landing folders per commit.
 
     A file is the unit: it is applied whole, once.  The run may end after
     any commit (or be stopped); the next run resumes with the files left,
     including files that landed since.  Returns the number of commits made.
-    Only file names reach the driver, never lines.
+    Only the names of the landing folders reach the driver.  Each commit
+    reads a range of file names, which Parquet readers use to skip the rest.
     """
-    pending = (lines.select("file").distinct()
-               .join(table.applied_units().withColumnRenamed("unit", "file"), "file", "left_anti")
-               .orderBy("file").collect())
-    names = [r["file"] for r in pending]
-    made = 0
-    for i in range(0, len(names), files_per_commit):
-        if max_commits is not None and made >= max_commits:
-            break
-        chunk = names[i:i + files_per_commit]
-        table.commit(lines.where(F.col("file").isin(chunk)), chunk)
-        made += 1
-    return made
+    pending = pending_files(lines, table).withColumn("delivery", F.regexp_extract("unit", "^(.*/)?", 0))
+    folders = [r["delivery"] for r in pending.select("delivery").distinct().orderBy("delivery").collect()]
+    starts = range(0, len(folders), deliveries_per_commit)[:max_commits]
+    for i in starts:
+        first, last = folders[i], folders[min(i + deliveries_per_commit, len(folders)) - 1]
+        files = pending.where(F.col("delivery").between(first, last)).select("unit")
+        landed = lines.where(F.col("file").between(first, last + "\U0010ffff"))
+        table.commit(lines_of(landed, files), files)
+    return len(starts)

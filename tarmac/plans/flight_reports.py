@@ -9,7 +9,7 @@ from tarmac.functions import flight_date_from_id, landing_period
 from tarmac.operators import explore
 from tarmac.operators.explore import known
 from tarmac.operators.sampling import bernoulli_sample, with_label
-from tarmac.operators.upsert import FlightTable, ingest_files, newest_per_id
+from tarmac.operators.upsert import FlightTable, lines_of, newest_per_id, pending_files
 from tarmac.session import new_run_dir, read_table, spread, written
 from tarmac.sources.flight_json import FIELD_NAMES, FLIGHT_FIELDS, blank_line, flight_quarantine, flight_records
 from tarmac.sources.sinks import write_csv
@@ -242,7 +242,9 @@ def flight_upsert_by_id(spark: SparkSession, folder: str, root: str | None = Non
     """
     table = FlightTable(spark, root or new_run_dir(spark, "current-flights"))
     lines = flight_lines(spark, folder)
-    ingest_files(lines, table, files_per_commit=1 << 30)
+    files = pending_files(lines, table)
+    if not files.isEmpty():
+        table.commit(lines_of(lines, files), files)
     return table.current()
 
 

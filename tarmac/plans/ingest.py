@@ -8,7 +8,7 @@ from tarmac.operators.upsert import FlightTable, ingest_files
 from tarmac.session import new_run_dir, read_table
 
 
-def ingest(spark: SparkSession, lines: DataFrame, table_root: str, files_per_commit: int = 32,
+def ingest(spark: SparkSession, lines: DataFrame, table_root: str, deliveries_per_commit: int = 32,
            max_commits: int | None = None) -> FlightTable:
     """Apply the files of `lines` not yet applied to the table at `table_root`.
 
@@ -16,7 +16,7 @@ def ingest(spark: SparkSession, lines: DataFrame, table_root: str, files_per_com
     with the files left.  `max_commits` bounds one run.
     """
     table = FlightTable(spark, table_root)
-    ingest_files(lines, table, files_per_commit, max_commits)
+    ingest_files(lines, table, deliveries_per_commit, max_commits)
     return table
 
 

@@ -59,7 +59,7 @@ def test_ingest_resumes_after_stops_and_ignores_repeats(spark, workdir, compact_
     table = FlightTable(spark, f"{workdir}/table", compact_every=compact_every)
     made = 0
     while True:
-        step = ingest_files(lines, table, files_per_commit=1, max_commits=2)
+        step = ingest_files(lines, table, deliveries_per_commit=1, max_commits=2)
         if step == 0:
             break
         made += step
@@ -94,3 +94,19 @@ def test_interrupted_commit_leaves_nothing_visible(spark, workdir):
     assert sorted(tuple(r) for r in table.current().collect()) == before
     ingest_files(lines, table)
     assert sorted(tuple(r) for r in table.current().collect()) == _expected(spark, lines)
+
+
+def test_each_commit_reads_only_its_own_deliveries(spark, workdir):
+    lines_df(spark, _deliveries()).write.parquet(f"{workdir}/landed")
+    read = []
+
+    class Recorded(FlightTable):
+        def commit(self, lines, units):
+            read.append((lines._jdf.queryExecution().toString(), sorted(r["unit"] for r in units.collect())))
+            return super().commit(lines, units)
+
+    assert ingest_files(spark.read.parquet(f"{workdir}/landed"), Recorded(spark, f"{workdir}/table"), deliveries_per_commit=3) == 3
+    assert [len(files) for _, files in read] == [3, 3, 1]
+    for plan, files in read:
+        folder = files[0].rpartition("/")[0] + "/"
+        assert f"GreaterThanOrEqual(file,{folder})" in plan
