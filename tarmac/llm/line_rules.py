@@ -2,7 +2,7 @@
 
 Lines are normalised (lower case, digits as 0, single spaces) and hashed. A line
 that occurs in more distinct texts of its host than the limit allows is
-boilerplate. Its words are taken off every document that has it, and a document
+boilerplate. The limit is a number of texts, the same for large and small hosts. Its words are taken off every document that has it, and a document
 left with too few words is rejected. Exact copies of a text count once, so copies of
 a good page do not condemn its lines.
 """
@@ -71,16 +71,14 @@ def line_facts(text: Column) -> Column:
     return F.arrow_udf(measure, f"struct<{kind}>")(text)
 
 
-def boilerplate_words(facts: DataFrame, max_share: float, min_documents: int) -> DataFrame:
+def boilerplate_words(facts: DataFrame, max_documents: int) -> DataFrame:
     """Words on boilerplate lines per distinct text that has any: host, text_key, common_words.
 
-    A line is boilerplate when more than `min_documents` distinct texts of its host, and
-    more than `max_share` of them, have it.
+    A line is boilerplate when more than `max_documents` distinct texts of its host have it.
     """
     texts = scratch_table(facts.groupBy("host", "text_key").agg(F.first("lines").alias("lines"), F.first("line_words").alias("line_words")), "line-texts")
-    hosts = texts.groupBy("host").agg(F.count("*").alias("texts")).filter(F.col("texts") > min_documents)
     common = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-              .filter(F.col("n") > min_documents).join(hosts, "host").filter(F.col("n") > max_share * F.col("texts")))
+              .filter(F.col("n") > max_documents))
     common = scratch_table(common.select("host", "line"), "line-common")
     each = texts.select("host", "text_key", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     return (each.select("host", "text_key", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
@@ -88,7 +86,7 @@ def boilerplate_words(facts: DataFrame, max_share: float, min_documents: int) ->
 
 
 def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                max_share: float = 0.1, min_documents: int = 20, min_words: int = 10, min_left: float = 0.2) -> DataFrame:
+                max_documents: int = 6, min_words: int = 10, min_left: float = 0.2) -> DataFrame:
     """Counts and verdict per row: the id, COUNTS, base_failed, common_words, kept.
 
     Base rules fail a text of fewer than `min_words` words or with over 20% of its
@@ -100,7 +98,7 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         spread(docs.select(id_col, text_col, host_col))
         .select(F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host"),
                 line_facts(F.col(text_col)).alias("f")).select("id", "host", "f.*"), "line-facts")
-    common = scratch_table(boilerplate_words(facts, max_share, min_documents), "line-depleted")
+    common = scratch_table(boilerplate_words(facts, max_documents), "line-depleted")
     left = F.col("n_words") - F.col("common_words")
     return (facts.drop("lines", "line_words").join(common, ["host", "text_key"], "left")
             .withColumn("common_words", F.coalesce("common_words", F.lit(0)))

@@ -88,6 +88,17 @@ def test_repeated_words_equal_brute_force():
     assert line_rules.repeated_words(words) == len(covered) == 10
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")  # lines that differ in digits only count as one
+    shared, rare = "read our terms of use before you go on", "seen in six texts only"
+    rows = [(host, " ".join(f"{c}{i}".translate(letters) for c in "klmnopqrstuv") + f"\n{shared}" * (i < 12) + f"\n{rare}" * (i < 6))
+            for host, n in (("big", 400), ("small", 12)) for i in range(n)]
+    rows += [("small", f"one two {i}x\n{shared}\n") for i in range(3)]
+    docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(rows)], DOCS)
+    got = {r.doc_id: (r.common_words, r.kept) for r in line_rules.apply_rules(docs).collect()}
+    assert got == {i: (9 if shared in text else 0, not text.startswith("one")) for i, (_, text) in enumerate(rows)}
+
+
 def test_archives_round_trip_and_zip64(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a/", "same"), (2, None, "same"), (3, "http://b/", None), (4, "u", "é\r\n\r\nx")],
                                   "page_id long, url string, html string")
