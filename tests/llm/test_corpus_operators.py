@@ -126,18 +126,35 @@ def test_lexicon_finds_misspellings_and_discounts_quotes():
 
 def test_lexicon_finds_what_plain_edit_distance_finds():
     def one_edit(term):
-        """Every string one edit from `term`, its first letter unchanged."""
-        yield from (term[:i] + term[i + 1:] for i in range(1, len(term)))
+        """Every string one edit from `term`."""
+        yield from (term[:i] + term[i + 1:] for i in range(len(term)))
+        yield from (term[:i] + term[i + 1] + term[i] + term[i + 2:] for i in range(len(term) - 1))
         for letter in "abcx":
-            yield from (term[:i] + letter + term[i + 1:] for i in range(1, len(term)))
-            yield from (term[:i] + letter + term[i:] for i in range(1, len(term) + 1))
+            yield from (term[:i] + letter + term[i + 1:] for i in range(len(term)))
+            yield from (term[:i] + letter + term[i:] for i in range(len(term) + 1))
 
-    terms = ["abcabc", "abccba", "acbacbb", "bca", "bcab", "caabbca"]
-    lexicon = toxicity.Lexicon(terms)
+    terms, words = ["abcabc", "abccba", "acbacbb", "bca", "bcab", "caabbca"], ["cab", "cabb", "accba"]
+    lexicon = toxicity.Lexicon(terms + [w + toxicity.END for w in words])
     draw = random.Random(5)
     for _ in range(3000):
         word = "".join(draw.choices("abcx", k=draw.randint(0, 9)))
-        exact = [t for t in terms if word.startswith(t)]
+        exact = [t for t in terms if word.startswith(t)] + [w + toxicity.END for w in words if word == w]
         near = [t for t in terms if len(t) >= toxicity.FUZZY_FROM and any(word.startswith(e) for e in one_edit(t))]
+        near += [w + toxicity.END for w in words if len(w) >= toxicity.SHORTEST and word in one_edit(w)]
         expected = (max(exact, key=lambda t: (len(t), t)), 0) if exact else (max(near, key=lambda t: (len(t), t)), 1) if near else None
-        assert lexicon.find(word) == expected, word
+        assert lexicon.find(word) == (expected and (expected[0].rstrip(toxicity.END), expected[1])), word
+
+
+def test_misspelled_short_terms_and_symbols_inside_words_are_found(spark):
+    # Insults and misspellings made up for this test.
+    insults = "you idiot|what a moron|such scum|so stupid|an ass".split("|")
+    rows = [(f"{insults[i % 5]} number {i}", 1.0) for i in range(100)] + [("the sum of it, an idiom", 0.0)] * 100
+    examples = spark.createDataFrame(rows, "text string, label double")
+    terms = toxicity.learn_lexicon(examples)
+    ordinary = toxicity.ordinary_words(examples, terms)
+    assert {"sum", "idiom"} <= set(ordinary)
+    scorer = toxicity.Scorer(terms, ordinary)
+    for word in ("idoit", "morron", "stup1d", "(you-stup1d-one)", "id!ot", "$cum", "5tupid", "tsupid"):
+        assert scorer.features(f"hey {word}, go")[3] > 0, word
+    assert scorer.features("an ass")[0] > 0
+    assert scorer.features("the sum of it, an idiom assigned to scuba") == (0.0,) * 4
