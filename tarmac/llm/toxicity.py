@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -34,6 +35,10 @@ WINDOW = 4
 #: Words that report what someone else said (English, German, French, Spanish).
 REPORTING = frozenset("said says wrote writes called quote quoted sagte schrieb nannte zitat dit écrit appelé citation dijo escribió llamó cita".split())
 QUOTE = regex.compile("[\"“”„«»]")
+#: Per quotation mark, the marks that it closes.
+CLOSES = {'"': '"', "”": "“„", "“": "„", "»": "«", "«": "»"}
+#: A straight mark opens a quotation only after one of these or at the start.
+BEFORE_QUOTE = " ([{:=-–—/>"
 FEATURES = ("abuse", "terms", "density", "near_misses")
 CACHED_WORDS = 500_000
 #: Longer tokens, as in scripts without spaces, are searched each time; a context reaches as far into them.
@@ -130,6 +135,27 @@ class Lexicon:
         return found and found[:2]
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Places (opening mark, closing mark) of the quotations in a text, starts and ends rising. Marks never closed count for nothing."""
+    opened: dict[str, int] = {}
+    spans: list[tuple[int, int]] = []
+    for match in QUOTE.finditer(text):
+        mark, at = match[0], match.start()
+        may_open, may_close = mark != "”", True
+        if mark == '"':
+            may_open = at == 0 or text[at - 1] in BEFORE_QUOTE
+            may_close = not may_open or text[at + 1:at + 2] in ("", " ")
+        opener = next((o for o in CLOSES.get(mark, "") if o in opened), None) if may_close else None
+        if opener:
+            start = opened.pop(opener)
+            while spans and spans[-1][0] > start:
+                spans.pop()  # a quotation within this one
+            spans.append((start, at))
+        elif may_open:
+            opened[mark] = at
+    return spans
+
+
 @dataclass(frozen=True)
 class Hit:
     """A term found in a token, at token[start:end]."""
@@ -182,18 +208,25 @@ class Scorer:
         found = self.hits(tokens)
         if not found:
             return (0.0,) * len(FEATURES)
-        abuse = sum(self._context(tokens, i, hit) for i, hit in found if hit.edits == 0)
-        near = sum(self._context(tokens, i, hit) for i, hit in found if hit.edits)
+        spans = quotations(" ".join(tokens)) if QUOTE.search(text) else []
+        starts = list(accumulate((len(token) + 1 for token in tokens), initial=0)) if spans else []
+        abuse = near = 0.0
+        for i, hit in found:
+            at = bisect_left(spans, (starts[i] + hit.start,)) if spans else 0
+            weight = self._context(tokens, i, hit) * (0.4 if at and spans[at - 1][1] >= starts[i] + hit.end else 1.0)
+            if hit.edits:
+                near += weight
+            else:
+                abuse += weight
         return (math.log1p(abuse), len({hit.term for _, hit in found if not hit.edits}), min(1.0, 10 * abuse / len(tokens)),
                 math.log1p(near))
 
     @staticmethod
     def _context(tokens: list[str], i: int, hit: Hit) -> float:
-        """1 for a plain hit, less when the words around it show a quotation."""
+        """1 for a plain hit, less beside a reporting word."""
         before = " ".join([*tokens[max(0, i - WINDOW):i], tokens[i][max(0, hit.start - LONGEST_KEPT):hit.start]])
         after = " ".join([tokens[i][hit.end:hit.end + LONGEST_KEPT], *tokens[i + 1:i + WINDOW + 1]])
-        score = 1.0 if REPORTING.isdisjoint(WORD.findall(before + " " + after)) else 0.4
-        return 0.4 * score if QUOTE.search(before) and QUOTE.search(after) else score
+        return 1.0 if REPORTING.isdisjoint(WORD.findall(before + " " + after)) else 0.4
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,6 +124,16 @@ def test_lexicon_finds_misspellings_and_discounts_quotes():
     assert scorer.features("") == (0.0,) * 4
 
 
+def test_terms_in_the_middle_of_long_quotations_count_less():
+    # Abuse made up for this test.
+    scorer = toxicity.Scorer(["stupid"])
+    quoted, plain = "one two three four five six stupid seven eight nine ten eleven twelve", "you are stupid"
+    for opening, closing in ('""', "“”", "„“", "«»", "»«"):
+        assert scorer.features(f"{opening}{quoted}{closing}")[0] < scorer.features(quoted)[0]
+        for text in (f"{opening}fine{closing} {plain} {opening}well{closing}", f"{opening}fine {plain}", f'a 5" pipe, {plain}, a 6" pipe'):
+            assert scorer.features(text)[0] == scorer.features(plain)[0], text
+
+
 def test_lexicon_finds_what_plain_edit_distance_finds():
     def one_edit(term):
         """Every string one edit from `term`."""
