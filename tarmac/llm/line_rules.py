@@ -2,7 +2,8 @@
 
 Lines are normalised (lower case, digits as 0, single spaces) and hashed. A line
 that occurs in more distinct texts of its host than the limit allows is
-boilerplate. The limit is a number of texts, the same for large and small hosts. Its words are taken off every document that has it, and a document
+boilerplate. The limit is a number of texts, the same for large and small hosts. Such
+lines are removed from every document that has them, and a document
 left with too few words is rejected. Exact copies of a text count once, so copies of
 a good page do not condemn its lines.
 """
@@ -10,14 +11,13 @@ a good page do not condemn its lines.
 from __future__ import annotations
 
 import re
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tarmac.llm.common import WORD, scratch_table
+from tarmac.llm.common import WORD, scratch_table, word_count
 from tarmac.session import read_table, spread
 
 WORDS, SYMBOLS = re.compile(WORD), re.compile(r"[#*$%&|<>]")
@@ -46,43 +46,59 @@ def _hash(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
-def _measure(text: str) -> tuple:
+def _line_key(line: str) -> int:
+    return _hash(DIGITS.sub("0", " ".join(WORDS.findall(line))).lower())
+
+
+def line_keys(text: Column) -> Column:
+    """Hashes of the distinct normalised lines that have a word."""
+    def keys(texts: pa.Array) -> pa.Array:
+        return pa.array([list({_line_key(line) for line in (x.as_py() or "").split("\n") if WORDS.search(line)}) for x in texts], pa.list_(pa.int64()))
+
+    return F.arrow_udf(keys, "array<bigint>")(text)
+
+
+def _measure(text: str, common: set[int]) -> tuple:
     words = WORDS.findall(text)
     lines = [line for line in text.split("\n") if WORDS.search(line)]
-    sizes: dict[int, int] = {}
-    for line in lines:
-        own = WORDS.findall(line)
-        key = _hash(DIGITS.sub("0", " ".join(own)).lower())
-        sizes[key] = sizes.get(key, 0) + len(own)
-    return (len(words), sum(map(len, words)), len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated_words(words),
-            _hash(text), list(sizes), list(sizes.values()))
+    left = "\n".join(line for line in text.split("\n") if not WORDS.search(line) or _line_key(line) not in common) if common else text
+    return len(words), sum(map(len, words)), len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated_words(words), left
 
 
-def line_facts(text: Column) -> Column:
-    """A struct of COUNTS, a hash of the text, and per distinct normalised line its hash and words. NULL counts as empty."""
-    def measure(texts: pa.Array) -> pa.Array:
-        rows = [_measure(x.as_py() or "") for x in texts]
-        columns = list(zip(*rows)) if rows else [()] * 8
-        lists = [pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, c))], pa.int32()), pa.array([x for own in c for x in own], pa.int64()))
-                 for c in columns[6:]]
-        return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:6]), *lists], [*COUNTS, "text_key", "lines", "line_words"])
+def measured_text(text: Column, common: Column) -> Column:
+    """A struct of COUNTS of a text, and the text without the lines whose hashes `common` lists. NULL counts as empty."""
+    def measure(texts: pa.Array, commons: pa.Array) -> pa.Array:
+        rows = [_measure(x.as_py() or "", set(c.as_py() or ())) for x, c in zip(texts, commons)]
+        columns = list(zip(*rows)) if rows else [()] * 6
+        return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.string())], [*COUNTS, "left"])
 
-    kind = ",".join(f"{c}:bigint" for c in (*COUNTS, "text_key")) + ",lines:array<bigint>,line_words:array<bigint>"
-    return F.arrow_udf(measure, f"struct<{kind}>")(text)
+    return F.arrow_udf(measure, "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ",left:string>")(text, common)
 
 
-def boilerplate_words(facts: DataFrame, max_documents: int) -> DataFrame:
-    """Words on boilerplate lines per distinct text that has any: host, text_key, common_words.
+def boilerplate_lines(keys: DataFrame, max_documents: int) -> DataFrame:
+    """Hashes of the boilerplate lines per distinct text that has any: host, text_key, common.
 
     A line is boilerplate when more than `max_documents` distinct texts of its host have it.
     """
-    texts = scratch_table(facts.groupBy("host", "text_key").agg(F.first("lines").alias("lines"), F.first("line_words").alias("line_words")), "line-texts")
-    common = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-              .filter(F.col("n") > max_documents))
+    texts = scratch_table(keys.groupBy("host", "text_key").agg(F.first("lines").alias("lines")), "line-texts")
+    each = texts.select("host", "text_key", F.explode("lines").alias("line"))
+    common = each.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
     common = scratch_table(common.select("host", "line"), "line-common")
-    each = texts.select("host", "text_key", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-    return (each.select("host", "text_key", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-            .join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.sum("words").alias("common_words")))
+    return each.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_list("line").alias("common"))
+
+
+def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = 6) -> DataFrame:
+    """Every row's id, its text without boilerplate lines, and the COUNTS of the whole text.
+
+    A NULL host is a host of its own; a NULL text is empty.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = spread(docs.select(id_col, text_col, host_col)).select(
+        F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host"),
+        F.xxhash64(text).alias("text_key"), text.alias("text"))
+    common = scratch_table(boilerplate_lines(rows.select("host", "text_key", line_keys(F.col("text")).alias("lines")), max_documents), "line-depleted")
+    return (rows.join(common, ["host", "text_key"], "left").select("id", measured_text(F.col("text"), F.col("common")).alias("f"))
+            .select(F.col("id").alias(id_col), F.col("f.left").alias(text_col), *(f"f.{c}" for c in COUNTS)))
 
 
 def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -91,20 +107,15 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Base rules fail a text of fewer than `min_words` words or with over 20% of its
     words in repeated runs. A text is also rejected when removing boilerplate leaves fewer than
-    `min_words` words or less than `min_left` of it. A NULL host is a host of its own; a NULL
-    text is empty and fails. Repeated rows get the same verdict.
+    `min_words` words or less than `min_left` of it. Repeated rows get the same verdict.
     """
-    facts = scratch_table(
-        spread(docs.select(id_col, text_col, host_col))
-        .select(F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host"),
-                line_facts(F.col(text_col)).alias("f")).select("id", "host", "f.*"), "line-facts")
-    common = scratch_table(boilerplate_words(facts, max_documents), "line-depleted")
-    left = F.col("n_words") - F.col("common_words")
-    return (facts.drop("lines", "line_words").join(common, ["host", "text_key"], "left")
-            .withColumn("common_words", F.coalesce("common_words", F.lit(0)))
+    left = F.col("words_left")
+    return (remove_boilerplate(docs, id_col, text_col, host_col, max_documents)
+            .withColumn("words_left", word_count(F.col(text_col)))
+            .withColumn("common_words", F.col("n_words") - left)
             .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (left >= min_words) & (left >= min_left * F.col("n_words")))
-            .select(F.col("id").alias(id_col), *COUNTS, "base_failed", "common_words", "kept"))
+            .select(id_col, *COUNTS, "base_failed", "common_words", "kept"))
 
 
 def checked_documents(spark: SparkSession, folder: str) -> DataFrame:

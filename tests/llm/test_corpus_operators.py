@@ -97,6 +97,8 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(rows)], DOCS)
     got = {r.doc_id: (r.common_words, r.kept) for r in line_rules.apply_rules(docs).collect()}
     assert got == {i: (9 if shared in text else 0, not text.startswith("one")) for i, (_, text) in enumerate(rows)}
+    left = {r.doc_id: r.text for r in line_rules.remove_boilerplate(docs).collect()}
+    assert left == {i: text.replace(f"\n{shared}", "") for i, (_, text) in enumerate(rows)}
 
 
 def test_archives_round_trip_and_zip64(spark, tmp_path):
