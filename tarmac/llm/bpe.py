@@ -48,7 +48,7 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-def _unknown_letters() -> str:
+def unknown_letters() -> str:
     """Characters that `regex` takes for letters or digits and the vocabulary's own splitter does not (a newer Unicode)."""
     import unicodedata
 
@@ -111,7 +111,7 @@ class Vocabulary:
         order = np.argsort(pairs)
         self.pair_keys = pairs[order]
         self.pair_ranks = np.array([rank for rank, _ in self.merges.values()], np.int64)[order]
-        self.unknown_letters = _unknown_letters()
+        self.unknown_letters = unknown_letters()
 
     def _derive(self, token: bytes, i: int) -> None:
         if len(token) > 1:
