@@ -37,7 +37,7 @@ NO_MERGE = (NEVER, -1)
 #: Bytes beyond which a word is merged with a heap.
 LONG_WORD = 200
 #: Words remembered per Python worker, and characters split at a time; both only bound memory.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 CHUNK_CHARS = 1_000_000
 
 
@@ -315,38 +315,51 @@ def _worker(kind: type, vocabulary):
     return _WORKERS[key]
 
 
+def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and where each row's begin."""
+    return np.concatenate([np.empty(0, np.int32), *rows]), np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
+
+
+def _texts(vocabulary, ids: np.ndarray | pa.Array, starts: np.ndarray) -> pa.Array:
+    """The texts that ids stand for; bytes that are no UTF-8 become U+FFFD."""
+    tokens = pa.array([token or b"" for token in vocabulary.value.tokens], pa.large_binary())
+    found = tokens.take(pa.array(ids))  # its buffer holds the bytes of all tokens in order
+    at = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())]).astype(np.int64)[starts].tolist()
+    data = memoryview(found.buffers()[2] or b"")
+    return pa.array([str(data[i:j], "utf-8", "replace") for i, j in zip(at, at[1:])], pa.string())
+
+
 def encode(vocabulary, text: Column) -> Column:
     """Token ids (array<int>) of a text; a NULL or empty text has none."""
     def ids(texts: pa.Array) -> pa.Array:
-        rows = list(_worker(Encoder, vocabulary).encode(x.as_py() for x in texts))
-        offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows], dtype=np.int64)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+        flat, starts = _flat(list(_worker(Encoder, vocabulary).encode(x.as_py() for x in texts)))
+        return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat))
 
     return F.arrow_udf(ids, "array<int>")(text)
 
 
-def with_tokens(docs: DataFrame, vocabulary, text: Column, name: str = "token_ids") -> DataFrame:
-    """`docs` with the token ids of `text` in the column `name`.
-
-    The ids pass through a one-element generator. Without it, Spark would encode every text
-    once more inside any later Python function that reads them, such as `decode`.
-    """
-    return docs.select("*", F.inline(F.array(F.struct(encode(vocabulary, text).alias(name)))))
-
-
 def decode(vocabulary, ids: Column) -> Column:
     """The text of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD. NULL gives an empty text."""
     def text(rows: pa.Array) -> pa.Array:
-        tokens = pa.array([token or b"" for token in vocabulary.value.tokens], pa.large_binary())
-        found = tokens.take(rows.flatten())  # its buffer holds the bytes of all tokens in order
-        starts = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())]).astype(np.int64)
-        ends = starts[np.cumsum([0, *(n or 0 for n in rows.value_lengths().to_pylist())])].tolist()
-        data = memoryview(found.buffers()[2] or b"")
-        return pa.array([str(data[i:j], "utf-8", "replace") for i, j in zip(ends, ends[1:])], pa.string())
+        return _texts(vocabulary, rows.flatten(), np.cumsum([0, *(n or 0 for n in rows.value_lengths().to_pylist())]))
 
     return F.arrow_udf(text, "string")(ids)
 
 
+def round_trip(vocabulary, text: Column) -> Column:
+    """A one-element array with the token_ids of a text and the text decoded from them, for use with `inline`.
+
+    One Python function does both, so a task holds one copy of the vocabulary. Outside
+    `inline`, Spark would run it once for each field that is read.
+    """
+    def both(texts: pa.Array) -> pa.Array:
+        flat, starts = _flat(list(_worker(Encoder, vocabulary).encode(x.as_py() for x in texts)))
+        ids = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat))
+        return pa.StructArray.from_arrays([ids, _texts(vocabulary, flat, starts)], ["token_ids", "decoded"])
+
+    return F.array(F.arrow_udf(both, "struct<token_ids:array<int>,decoded:string>")(text))
+
+
 def count_tokens(vocabulary, text: Column) -> Column:
     """Number of tokens of a text; 0 for a NULL or empty text."""
     def counts(texts: pa.Array) -> pa.Array:
@@ -362,13 +375,12 @@ def encode_documents(docs: DataFrame, file: str | None = None, id_col: str = "do
     Columns: the id, n_tokens, ids_sha256 (decimal ids joined by commas) and
     decoded_sha256. Repeated rows stay; an empty table gives an empty result.
     """
-    vocabulary = load(docs.sparkSession, file)
-    texts = spread(docs.select(F.col(id_col), F.col(text_col).alias("_text")))
-    encoded = with_tokens(texts, vocabulary, F.col("_text"), "ids")
+    texts = spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    encoded = texts.select("id", F.inline(round_trip(load(docs.sparkSession, file), F.col("text"))))
     return encoded.select(
-        id_col, F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(vocabulary, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+        F.col("id").alias(id_col), F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +389,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
-    """Size of every document in tokens: doc_id, n_bytes, n_tokens, over_limit (more than `limit` tokens)."""
+    """Size of every document in tokens: doc_id, n_bytes, n_tokens, over_limit (more than `limit` tokens).
+
+    NULL and empty texts have 0 of both, repeated rows stay, and an empty table gives an empty result.
+    """
     docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
     counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                           count_tokens(load(spark), F.col("text")).alias("n_tokens"))

@@ -1,9 +1,11 @@
 """The corpus operators on small rows made up for these tests, against plain-Python versions."""
 
+import collections
 import hashlib
 import io
 import os
 import random
+import re
 import zipfile
 
 import pytest
@@ -69,6 +71,17 @@ def test_bpe_equals_the_tokenizer_library(vocabulary):
     assert [bpe.Counter(vocabulary).count(t) for t in texts] == list(map(len, expected))
 
 
+def test_encoding_and_decoding_give_the_digests_of_the_library(spark):
+    library = Tokenizer.from_file(bpe.default_file())
+    texts = [None, "", "Hello  world's\n end ", "a<|endoftext|>b", "日本語 ñandú"]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, token_ids int")
+    ids = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    digest = [[hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, own)), library.decode(own, skip_special_tokens=False))] for own in ids]
+    assert {r[0]: list(r[1:]) for r in bpe.encode_documents(docs).collect()} == {i: [len(own), *digest[i]] for i, own in enumerate(ids)}
+    both = docs.select(bpe.decode(bpe.load(spark), bpe.encode(bpe.load(spark), docs.text))).collect()
+    assert [r[0] for r in both] == [t or "" for t in texts]
+
+
 def test_near_groups_equal_brute_force(spark):
     base = [f"w{i}" for i in range(120)]
     rows = [" ".join(base), " ".join(base[:60] + ["new"] + base[60:]), " ".join(base[::-1]), "One two", "one TWO", "", None]
@@ -101,6 +114,33 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     assert left == {i: text.replace(f"\n{shared}", "") for i, (_, text) in enumerate(rows)}
 
 
+def test_line_counts_and_verdicts_equal_plain_loops(spark):
+    draw = random.Random(6)
+    lines = [" ".join(draw.choices("aa b# c| Page 12 Page 7 é".split(" "), k=draw.randint(0, 8))) for _ in range(25)] + ["page 3", "\x0b", " "]
+    rows = [(draw.choice(["x", "y", None]), "\n".join(draw.choices(lines, k=draw.randint(0, 9)))) for _ in range(150)]
+    rows += [("x", None), ("x", ""), rows[0], rows[0]]
+    docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(rows)], DOCS)
+    words_of = re.compile(r"[^\x20\x09-\x0D]+").findall
+
+    def norm(line):
+        return re.sub("[0-9]+", "0", " ".join(words_of(line))).lower()
+
+    texts_with = collections.Counter((host, line) for host, text in {(h, t or "") for h, t in rows} for line in {norm(x) for x in text.split("\n")})
+    expected = {}
+    for i, (host, text) in enumerate(rows):
+        text = text or ""
+        words, own = words_of(text), [x for x in text.split("\n") if words_of(x)]
+        runs = collections.Counter(tuple(words[j:j + 5]) for j in range(len(words) - 4))
+        repeated = len({k for j in range(len(words) - 4) if runs[tuple(words[j:j + 5])] > 1 for k in range(j, j + 5)})
+        common = sum(len(words_of(x)) for x in own if texts_with[host, norm(x)] > 6)
+        failed, left = len(words) < 10 or 100 * repeated > 20 * len(words), len(words) - common
+        expected[i] = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(own) - len(set(own)), repeated, failed, common,
+                       not failed and left >= 10 and left >= 0.2 * len(words))
+    assert {r[0]: tuple(r[1:]) for r in line_rules.apply_rules(docs).collect()} == expected
+    assert {r.doc_id: len(words_of(r.text)) for r in line_rules.remove_boilerplate(docs).collect()} == {i: e[0] - e[6] for i, e in expected.items()}
+    assert line_rules.apply_rules(docs.limit(0)).count() == 0
+
+
 def test_archives_round_trip_and_zip64(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a/", "same"), (2, None, "same"), (3, "http://b/", None), (4, "u", "é\r\n\r\nx")],
                                   "page_id long, url string, html string")
