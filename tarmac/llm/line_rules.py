@@ -17,7 +17,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tarmac.llm.common import WORD, scratch_table, word_count
+from tarmac.llm.common import WORD, scratch_table
+from tarmac.operators.joins import skew_join
 from tarmac.session import read_table, spread
 
 WORDS, SYMBOLS = re.compile(WORD), re.compile(r"[#*$%&|<>]")
@@ -50,55 +51,77 @@ def _line_key(line: str) -> int:
     return _hash(DIGITS.sub("0", " ".join(WORDS.findall(line))).lower())
 
 
-def line_keys(text: Column) -> Column:
-    """Hashes of the distinct normalised lines that have a word."""
-    def keys(texts: pa.Array) -> pa.Array:
-        return pa.array([list({_line_key(line) for line in (x.as_py() or "").split("\n") if WORDS.search(line)}) for x in texts], pa.list_(pa.int64()))
+def _line_words(text: str) -> dict[int, int]:
+    """Words per normalised line (its hash), summed over its places in the text; lines without words are left out."""
+    found: dict[int, int] = {}
+    for line in text.split("\n"):
+        if words := len(WORDS.findall(line)):
+            key = _line_key(line)
+            found[key] = found.get(key, 0) + words
+    return found
 
-    return F.arrow_udf(keys, "array<bigint>")(text)
 
-
-def _measure(text: str, common: set[int]) -> tuple:
+def _counts(text: str) -> tuple[int, ...]:
     words = WORDS.findall(text)
     lines = [line for line in text.split("\n") if WORDS.search(line)]
-    left = "\n".join(line for line in text.split("\n") if not WORDS.search(line) or _line_key(line) not in common) if common else text
-    return len(words), sum(map(len, words)), len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated_words(words), left
+    return len(words), sum(map(len, words)), len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated_words(words)
 
 
-def measured_text(text: Column, common: Column) -> Column:
-    """A struct of COUNTS of a text, and the text without the lines whose hashes `common` lists. NULL counts as empty."""
-    def measure(texts: pa.Array, commons: pa.Array) -> pa.Array:
-        rows = [_measure(x.as_py() or "", set(c.as_py() or ())) for x, c in zip(texts, commons)]
-        columns = list(zip(*rows)) if rows else [()] * 6
-        return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.string())], [*COUNTS, "left"])
+def measured_text(text: Column) -> Column:
+    """A struct of COUNTS of a text and its `lines`: hash and words of each distinct normalised line. NULL counts as empty."""
+    def measure(texts: pa.Array) -> pa.Array:
+        texts = [x.as_py() or "" for x in texts]
+        counts = list(zip(*map(_counts, texts))) or [()] * len(COUNTS)
+        lines = pa.array([list(_line_words(text).items()) for text in texts], pa.map_(pa.int64(), pa.int64()))
+        return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in counts), lines], [*COUNTS, "lines"])
 
-    return F.arrow_udf(measure, "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ",left:string>")(text, common)
+    return F.arrow_udf(measure, "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ",lines:map<bigint,bigint>>")(text)
 
 
-def boilerplate_lines(keys: DataFrame, max_documents: int) -> DataFrame:
-    """Hashes of the boilerplate lines per distinct text that has any: host, text_key, common.
+def without_lines(text: Column, lines: Column) -> Column:
+    """A text without the lines whose hashes `lines` lists; NULL texts are empty."""
+    def left(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        def clean(text: str, gone: set[int]) -> str:
+            return "\n".join(line for line in text.split("\n") if not WORDS.search(line) or _line_key(line) not in gone) if gone else text
 
-    A line is boilerplate when more than `max_documents` distinct texts of its host have it.
-    """
-    texts = scratch_table(keys.groupBy("host", "text_key").agg(F.first("lines").alias("lines")), "line-texts")
-    each = texts.select("host", "text_key", F.explode("lines").alias("line"))
-    common = each.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
-    common = scratch_table(common.select("host", "line"), "line-common")
-    return each.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_list("line").alias("common"))
+        return pa.array([clean(x.as_py() or "", set(r.as_py() or ())) for x, r in zip(texts, removed)], pa.string())
+
+    return F.arrow_udf(left, "string")(text, lines)
+
+
+def measured_rows(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """Every row numbered, with its host, a hash of its text, COUNTS and lines; no texts."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = spread(docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host")))
+    measured = rows.select(F.monotonically_increasing_id().alias("row"), "id", "host", F.xxhash64("text").alias("text_key"), F.inline(F.array(measured_text(F.col("text")))))
+    return scratch_table(measured, "line-counts")
+
+
+def boilerplate_lines(rows: DataFrame, max_documents: int) -> DataFrame:
+    """Boilerplate lines of `measured_rows` as structs of host and line: those that more than `max_documents` distinct texts of the host have."""
+    texts = rows.groupBy("host", "text_key").agg(F.first(F.map_keys("lines")).alias("lines"))
+    counts = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    return scratch_table(counts.filter(F.col("n") > max_documents).select(F.struct("host", "line").alias("at")), "line-common")
+
+
+def _lines_found(rows: DataFrame, max_documents: int) -> DataFrame:
+    """Boilerplate lines in each row: row, line, words. A line that very many rows have is spread over tasks."""
+    each = rows.select("row", "host", F.explode("lines").alias("line", "words")).select("row", "words", F.struct("host", "line").alias("at"))
+    return skew_join(each, boilerplate_lines(rows, max_documents), "at", row_id=["row"]).select("row", "at.line", "words")
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = 6) -> DataFrame:
-    """Every row's id, its text without boilerplate lines, and the COUNTS of the whole text.
+    """Every row's id and its text without boilerplate lines.
 
-    A NULL host is a host of its own; a NULL text is empty.
+    A NULL host is a host of its own; a NULL text is empty. `apply_rules` judges by the same lines without moving texts.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = spread(docs.select(id_col, text_col, host_col)).select(
-        F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit("")).alias("host"),
-        F.xxhash64(text).alias("text_key"), text.alias("text"))
-    common = scratch_table(boilerplate_lines(rows.select("host", "text_key", line_keys(F.col("text")).alias("lines")), max_documents), "line-depleted")
-    return (rows.join(common, ["host", "text_key"], "left").select("id", measured_text(F.col("text"), F.col("common")).alias("f"))
-            .select(F.col("id").alias(id_col), F.col("f.left").alias(text_col), *(f"f.{c}" for c in COUNTS)))
+    rows = measured_rows(docs, id_col, text_col, host_col)
+    lines = _lines_found(rows, max_documents).groupBy("row").agg(F.collect_list("line").alias("gone"))
+    lines = rows.join(lines, "row").groupBy("host", "text_key").agg(F.first("gone").alias("gone"))
+    host = F.coalesce(F.concat(F.lit("="), F.col(host_col).cast("string")), F.lit(""))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), host.alias("host")).withColumn("text_key", F.xxhash64("text"))
+    cleaned = texts.join(lines.hint("merge"), ["host", "text_key"], "left")
+    return cleaned.select(F.col("id").alias(id_col), without_lines(F.col("text"), F.col("gone")).alias(text_col))
 
 
 def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -106,16 +129,17 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Counts and verdict per row: the id, COUNTS, base_failed, common_words, kept.
 
     Base rules fail a text of fewer than `min_words` words or with over 20% of its
-    words in repeated runs. A text is also rejected when removing boilerplate leaves fewer than
-    `min_words` words or less than `min_left` of it. Repeated rows get the same verdict.
+    words in repeated runs. A text is also rejected when its boilerplate lines leave fewer than
+    `min_words` words or less than `min_left` of it. NULL texts are empty, repeated rows get the same
+    verdict, an empty table gives an empty result, and other columns are ignored.
     """
-    left = F.col("words_left")
-    return (remove_boilerplate(docs, id_col, text_col, host_col, max_documents)
-            .withColumn("words_left", word_count(F.col(text_col)))
-            .withColumn("common_words", F.col("n_words") - left)
+    rows = measured_rows(docs, id_col, text_col, host_col)
+    common = _lines_found(rows, max_documents).groupBy("row").agg(F.sum("words").alias("common_words"))
+    left = F.col("n_words") - F.col("common_words")
+    return (rows.drop("lines").join(common, "row", "left").withColumn("common_words", F.coalesce("common_words", F.lit(0)))
             .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (left >= min_words) & (left >= min_left * F.col("n_words")))
-            .select(id_col, *COUNTS, "base_failed", "common_words", "kept"))
+            .select(F.col("id").alias(id_col), *COUNTS, "base_failed", "common_words", "kept"))
 
 
 def checked_documents(spark: SparkSession, folder: str) -> DataFrame:
