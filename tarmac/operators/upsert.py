@@ -59,7 +59,8 @@ class FlightTable:
         # The log is read once, then kept up to date by this object's commits:
         # a table has one writer at a time.
         self._known: list[tuple[int, str, str]] | None = None
-        self._units: set[str] | None = None
+        # Stream batches applied by this object. Only the first batch after a restart can be a repeated one.
+        self._units: set[str] = set()
 
     def _log(self) -> DataFrame | None:
         return read_if_written(self.spark, f"{self.root}/log", _LOG_SCHEMA)
@@ -74,9 +75,9 @@ class FlightTable:
 
     def is_applied(self, unit: str) -> bool:
         """Whether a stream batch has been applied; for files, join with `applied_units`."""
-        if self._units is None:
-            self._units = {r["unit"] for r in self.applied_units().collect()}
-        return unit in self._units
+        if unit in self._units:
+            return True
+        return not self._units and not self.applied_units().where(F.col("unit") == unit).isEmpty()
 
     def applied_units(self) -> DataFrame:
         """Units (file names or stream batch ids) already applied, one row each."""
@@ -115,11 +116,8 @@ class FlightTable:
 
     def commit(self, lines: DataFrame, units: DataFrame | list[str]) -> int:
         """Apply landing lines as one commit covering `units` (names, or a table of them in column `unit`); returns its number."""
-        if isinstance(units, DataFrame):
-            self._units = None
-        else:
-            if self._units is not None:
-                self._units.update(units)
+        if not isinstance(units, DataFrame):
+            self._units = set(units)
             units = self.spark.createDataFrame([(u,) for u in units], "unit string")
         commits = self._commits()
         number = commits[-1][0] + 1 if commits else 1

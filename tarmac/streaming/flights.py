@@ -11,7 +11,7 @@ from tarmac.functions import delay_label, flight_date_from_id
 from tarmac.operators.upsert import FlightTable
 from tarmac.plans.delay_study import load_delay_model, score_flights, unscorable
 from tarmac.sources.flight_json import flight_records, parse_flight_lines, split_quarantine
-from tarmac.streaming.sink import BatchSink
+from tarmac.streaming.sink import BatchSink, query_id
 
 FLIGHT_LINES_SCHEMA = "file string, line_no bigint, line string, received_at timestamp_ntz"
 QUARANTINE_SCHEMA = "file string, line_no bigint, reason string, line string"
@@ -50,7 +50,7 @@ def start_upsert(lines: DataFrame, table_root: str, checkpoint: str, trigger: di
     table = FlightTable(lines.sparkSession, table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        unit = f"stream-batch-{batch_id}"
+        unit = f"stream-{query_id(batch)}-{batch_id}"
         if not table.is_applied(unit):
             table.commit(batch, [unit])
 
@@ -79,7 +79,7 @@ def start_daily_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dic
     The state is one row per flight date and carrier, so it is kept for good
     and a record counts however late or out of order its file lands.  Each
     batch's updated groups are merged into the counts kept under `out`;
-    `daily_counts_result` reads them.
+    `daily_counts_result` reads them. With a new checkpoint the counts start anew.
     """
     spark = lines.sparkSession
     rec = labelled_records(lines).withColumn("flight_date", flight_date_from_id("_id")) \
@@ -90,7 +90,7 @@ def start_daily_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dic
     keys = ("flight_date", "carrier")
 
     def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        before = sink.latest("counts", DAILY_SCHEMA)
+        before = sink.latest("counts", DAILY_SCHEMA, query_id(batch))
         match = F.lit(True)
         for k in keys:
             match = match & before[k].eqNullSafe(batch[k])

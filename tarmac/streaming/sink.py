@@ -1,9 +1,9 @@
 """Exactly-once folder outputs for `foreachBatch`.
 
-Each micro-batch writes its outputs under a fresh attempt folder, then
-appends (batch_id, attempt) to a commit log.  Readers see only logged
-attempts, and a batch that is already logged is skipped when Spark replays
-it after a restart.
+Each micro-batch writes its outputs under a fresh attempt folder, then appends itself to a commit
+log. Readers see only logged attempts, and a batch that is already logged is skipped when Spark
+replays it after a restart. A batch is known by its number and by the id of its query, which Spark keeps in the
+checkpoint: with a new checkpoint the numbers start again at 0, and those batches are new.
 """
 
 from __future__ import annotations
@@ -13,47 +13,59 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.session import read_if_written
 
-_LOG_SCHEMA = "batch_id long, attempt string"
+_LOG_SCHEMA = "commit long, query string, batch_id long, attempt string"
+
+
+def query_id(batch: DataFrame) -> str:
+    """Id of the streaming query that runs a micro-batch; it lasts as long as the query's checkpoint."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("only a streaming query can write through this sink")
+    return found
 
 
 class BatchSink:
-    """Named outputs of a streaming job under `root`, each micro-batch written exactly once."""
+    """Named outputs of streaming jobs under `root`, each micro-batch written exactly once, by one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._done: set[int] | None = None  # committed batch ids, read from the log once per run
-
-    def _log(self) -> DataFrame | None:
-        return read_if_written(self.spark, f"{self.root}/_commits", _LOG_SCHEMA)
-
-    def committed(self, batch_id: int) -> bool:
-        """Whether a batch is in the log; the log is read once, then kept up to date here (one writer)."""
-        if self._done is None:
-            log = self._log()
-            self._done = set() if log is None else {int(r["batch_id"]) for r in log.select("batch_id").collect()}
-        return batch_id in self._done
-
-    def attempts(self) -> list[str]:
+        self._last: dict[str, int] = {}  # last committed batch per query, read from the log once per run
+        self._number: int | None = None  # commits so far
+
+    def _log(self) -> DataFrame:
+        log = read_if_written(self.spark, f"{self.root}/_commits", _LOG_SCHEMA)
+        return self.spark.createDataFrame([], _LOG_SCHEMA) if log is None else log
+
+    def committed(self, query: str, batch_id: int) -> bool:
+        """Whether a batch is in the log. A query's batches are committed in order, so its last one tells."""
+        if query not in self._last:
+            last = self._log().where(F.col("query") == query).agg(F.max("batch_id")).first()[0]
+            self._last[query] = -1 if last is None else last
+        return batch_id <= self._last[query]
+
+    def attempts(self, query: str | None = None) -> list[str]:
+        """Committed attempts in order, of one query or of all."""
         log = self._log()
-        if log is None:
-            return []
-        return [r["attempt"] for r in log.orderBy("batch_id").collect()]
+        return [r["attempt"] for r in (log if query is None else log.where(F.col("query") == query)).orderBy("commit").collect()]
 
-    def write(self, batch_id: int, outputs: dict[str, DataFrame]) -> bool:
+    def write(self, query: str, batch_id: int, outputs: dict[str, DataFrame]) -> bool:
         """Write one batch's outputs once; returns False when it was already committed."""
-        if self.committed(batch_id):
+        if self.committed(query, batch_id):
             return False
         attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         for name, df in outputs.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{attempt}")
-        self.spark.createDataFrame([(batch_id, attempt)], _LOG_SCHEMA).coalesce(1).write.mode("append") \
+        if self._number is None:
+            self._number = self._log().agg(F.max("commit")).first()[0] or 0
+        self._number += 1
+        self.spark.createDataFrame([(self._number, query, batch_id, attempt)], _LOG_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(f"{self.root}/_commits")
-        if self._done is not None:
-            self._done.add(batch_id)
+        self._last[query] = batch_id
         return True
 
     def read(self, name: str, schema: str) -> DataFrame:
@@ -63,9 +75,9 @@ class BatchSink:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def latest(self, name: str, schema: str) -> DataFrame:
-        """The output of the last committed batch (for jobs that rewrite a whole result)."""
-        attempts = self.attempts()
+    def latest(self, name: str, schema: str, query: str | None = None) -> DataFrame:
+        """The output of the last committed batch, of one query or of all (for jobs that rewrite a whole result)."""
+        attempts = self.attempts(query)
         if not attempts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{attempts[-1]}")
@@ -74,12 +86,13 @@ class BatchSink:
         """A `foreachBatch` function writing `outputs(batch, batch_id)` exactly once."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            if self.committed(batch_id):
+            query = query_id(batch)
+            if self.committed(query, batch_id):
                 return
             # Several outputs are derived from one batch: keep it for the batch's duration.
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                self.write(batch_id, outputs(batch, batch_id))
+                self.write(query, batch_id, outputs(batch, batch_id))
             finally:
                 batch.unpersist()
 

@@ -104,3 +104,39 @@ def test_post_stream_join_equals_batch_join(spark, workdir):
     assert got == [("", "e", "1"), ("1", "a", "5"), ("1", "a", "6"), ("1", "b", "5"), ("1", "b", "6"), ("3", "c", "7")]
     q = fs.read_output(spark, f"{workdir}/out", "quarantine", "file string, line_no bigint, reason string, line string")
     assert [tuple(r) for r in q.collect()] == [("p2.csv", 1, "empty_likes", "u,2,f,")]
+
+
+def test_lines_are_not_lost_when_a_checkpoint_is_replaced(spark, workdir):
+    rows = _deliveries()
+    files = sorted({r[0] for r in rows})
+    halves = files[:len(files) // 2], files[len(files) // 2:]
+    for i, half in enumerate(halves):
+        _land(spark, [r for r in rows if r[0] in half], f"{workdir}/landing{i}", half)
+    starts = {"table": fs.start_upsert, "quarantine": fs.start_quarantine}
+    for name, start in starts.items():
+        for i in range(2):  # each half is a source of its own with a fresh checkpoint, and both write to one place
+            start(fs.line_stream(spark, f"{workdir}/landing{i}"), f"{workdir}/{name}", f"{workdir}/{name}-ck{i}").awaitTermination()
+    records = flight_records(lines_df(spark, rows))
+    got = FlightTable(spark, f"{workdir}/table").current()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, newest_per_id(records).select(*FIELD_NAMES, "received_at").collect()))
+    written = [fs.read_output(spark, f"{workdir}/quarantine", name, "file string, line_no bigint").count() for name in ("good", "quarantine")]
+    assert sum(written) == len(rows)
+
+
+def test_counts_start_anew_with_a_new_checkpoint(spark, workdir):
+    rows = _late_rows()
+    _land(spark, rows, f"{workdir}/landing", sorted({r[0] for r in rows}))
+    expected = sorted(map(tuple, explore.daily_counts(flight_records(lines_df(spark, rows))).collect()))
+    for i in range(2):
+        stream = fs.line_stream(spark, f"{workdir}/landing", max_files_per_trigger=4)
+        fs.start_daily_counts(stream, f"{workdir}/daily", f"{workdir}/ck{i}").awaitTermination()
+        assert sorted(map(tuple, fs.daily_counts_result(spark, f"{workdir}/daily").collect())) == expected
+
+
+def test_posts_are_joined_after_a_new_checkpoint(spark, workdir):
+    times = lines_df(spark, [("t.csv", 1, "1,a"), ("t.csv", 2, "2,b")], with_time=False)
+    for i in (1, 2):
+        lines_df(spark, [(f"p{i}.csv", 1, f"u,{i},f,5")], with_time=False).write.parquet(f"{workdir}/landing{i}")
+        ps.start_post_join(fs.line_stream(spark, f"{workdir}/landing{i}", ps.POST_LINES_SCHEMA), times, f"{workdir}/out", f"{workdir}/ck{i}").awaitTermination()
+    got = fs.read_output(spark, f"{workdir}/out", "joined", ps.JOINED_SCHEMA).collect()
+    assert sorted(map(tuple, got)) == [("1", "a", "5"), ("2", "b", "5")]
