@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import ascii_digits_value, percent_of, valid_ymd_date
@@ -85,3 +85,32 @@ def time_conflicts(times: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"), F.count_distinct("created_dt").alias("n_times"),
         F.min("created_dt").alias("first_time"), F.max("created_dt").alias("last_time"),
     ).where(F.col("n_times") >= 2)
+
+
+#: Ways in which a creation time may be written, and how each becomes `yyyy-mm-dd hh:mm:ss`.
+TIME_FORMS = (
+    (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$", "$1 $2"),
+    (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})Z$", "$1 $2"),
+    (r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", "$3-$2-$1 $4:00"),
+    (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1 00:00:00"),
+)
+
+
+def readable_time(text: Column) -> Column:
+    """The clock time that a creation time states, whatever its form; NULL when it is no real date and time."""
+    trimmed = F.btrim(text, F.lit(" "))
+    forms = [F.when(trimmed.rlike(form), F.regexp_replace(trimmed, form, plain)) for form, plain in TIME_FORMS]
+    return F.coalesce(*forms).try_cast("timestamp_ntz")
+
+
+def photo_catalog(posts: DataFrame, times: DataFrame) -> DataFrame:
+    """One row per photo id of ASCII digits: earliest readable time, distinct times, posts and likes.
+
+    Each side is reduced per photo before they meet, so several times never multiply a photo's posts.
+    """
+    numbered = F.col("photo_id").rlike("^[0-9]+$")
+    liked = posts.where(numbered).groupBy("photo_id").agg(F.count("*").alias("n_posts"), _likes_sum().alias("total_likes"))
+    created = times.where(numbered).groupBy("photo_id", readable_time(F.col("created_dt")).alias("time")).agg(F.lit(1).alias("one"))
+    created = created.groupBy("photo_id").agg(F.min("time").alias("created_at"), F.count("time").alias("n_times"))
+    return created.join(liked, "photo_id", "full_outer").select(
+        "photo_id", "created_at", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_times", "n_posts", "total_likes")))

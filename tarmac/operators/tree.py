@@ -111,15 +111,6 @@ def cross_validate(vectors: DataFrame, depths: tuple[int, ...] = DEPTH_GRID, max
     return [float(m) for m in model.avgMetrics], model.bestModel
 
 
-def _weighted_f1(n: int, s0: int, s1: int, p0: int, p1: int, t0: int, t1: int) -> float:
-    """Sum over labels with support of share x F1, F1 = 2 TP / (support + predicted)."""
-    total = 0.0
-    for s, p, t in ((s0, p0, t0), (s1, p1, t1)):
-        if s > 0:
-            total += s / n * (2.0 * t / (s + p))
-    return total
-
-
 def depth_table(spark: SparkSession, depths: tuple[int, ...], scores: list[float]) -> DataFrame:
     """(depth, mean_f1, is_best): the best is the highest score, ties to the smaller depth."""
     best = max(range(len(depths)), key=lambda i: (scores[i], -depths[i]))
@@ -264,6 +255,54 @@ def rule_table(spark: SparkSession, nodes: list[TreeNode], names: dict[int, str]
         F.coalesce("n_delayed", F.lit(0)).cast("bigint").alias("n_delayed"))
 
 
+def _impurity(n: int, delayed: int) -> float:
+    return 1.0 - (delayed / n) ** 2 - ((n - delayed) / n) ** 2 if n else 0.0
+
+
+def field_importance(spark: SparkSession, nodes: list[TreeNode], sizes: dict[str, int]) -> DataFrame:
+    """rank, feature, importance and n_splits of each input field; slots of a one-hot block count for their column.
+
+    A split contributes its training rows times the impurity it removes. Only the
+    tree's node table (at most 127 nodes at depth 6) is worked on here.
+    """
+    fields = [c for c in VECTOR_BLOCKS for _ in range(sizes[c])] + list(NUMERIC_FEATURES)
+    gains, splits = dict.fromkeys(VECTOR_BLOCKS + NUMERIC_FEATURES, 0.0), dict.fromkeys(VECTOR_BLOCKS + NUMERIC_FEATURES, 0)
+    for node in nodes:
+        if not node.is_leaf:
+            below = sum(c.n_rows * _impurity(c.n_rows, c.n_delayed) for c in nodes if c.parent_id == node.node_id)
+            gains[fields[node.feature_idx]] += max(node.n_rows * _impurity(node.n_rows, node.n_delayed) - below, 0.0)
+            splits[fields[node.feature_idx]] += 1
+    total = sum(gains.values())
+    shares = {name: gain / total if total else 0.0 for name, gain in gains.items()}
+    ranked = sorted(shares, key=lambda name: (-shares[name], name))
+    return spark.createDataFrame([(i, name, shares[name], splits[name]) for i, name in enumerate(ranked, 1)],
+                                 "rank int, feature string, importance double, n_splits bigint")
+
+
+def alarm_thresholds(spark: SparkSession, nodes: list[TreeNode], scored: DataFrame) -> DataFrame:
+    """Flagged and caught rows, precision, recall and weighted F1 when rows from each score up are flagged.
+
+    A row's score is the delayed share of the training rows in its leaf, so there are at most as many
+    scores as leaves, and the rows are counted per score before anything is ordered.
+    """
+    leaves = spark.createDataFrame([(n.node_id, n.n_delayed / n.n_rows) for n in nodes if n.is_leaf], "leaf int, threshold double")
+    per_leaf = scored.groupBy(leaf_of(nodes, F.col("features")).cast("int").alias("leaf")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("d"))
+    per_score = per_leaf.join(F.broadcast(leaves), "leaf").groupBy("threshold").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+    down, whole = Window.orderBy(F.desc("threshold")), Window.partitionBy()
+    c = F.col
+    sums = per_score.select("threshold", F.sum("n").over(down).alias("n_flagged"), F.sum("d").over(down).alias("n_caught"),
+                            F.sum("n").over(whole).alias("n"), F.sum("d").over(whole).alias("d"))
+    passed = c("n") - c("n_flagged")  # rows not flagged
+    late = F.when(c("d") > 0, c("d") / c("n") * (2.0 * c("n_caught") / (c("d") + c("n_flagged")))).otherwise(0.0)
+    timely = c("n") - c("d")
+    on_time = F.when(timely > 0, timely / c("n") * (2.0 * (passed - c("d") + c("n_caught")) / (timely + passed))).otherwise(0.0)
+    measured = sums.select("threshold", "n_flagged", "n_caught", (c("n_caught") / c("n_flagged")).alias("precision"),
+                           F.when(c("d") > 0, c("n_caught") / c("d")).alias("recall"), (on_time + late).alias("weighted_f1"))
+    best = F.row_number().over(Window.orderBy(F.desc("weighted_f1"), F.desc("threshold"))) == 1
+    return measured.withColumn("is_best", best)
+
+
 def score(model: DecisionTreeClassificationModel, vectors: DataFrame) -> DataFrame:
     """Adds `prediction` (0.0 or 1.0) to rows holding `features_vec`."""
     return model.transform(vectors).drop("rawPrediction", "probability")

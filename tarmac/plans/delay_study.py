@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import explore, features, tree
@@ -39,7 +39,7 @@ from tarmac.session import new_run_dir, read_if_written, shared_root, work_root
 from tarmac.sources.flight_json import FIELD_NAMES, flight_records
 from tarmac.sources.sinks import write_csv
 
-_STUDY_RECORD = "files string, path string, finished timestamp"
+_STUDY_RECORD = "folder string, files string, path string, finished timestamp"
 log = logging.getLogger("tarmac.delay_study")
 
 
@@ -220,17 +220,29 @@ def _run_recorded(spark: SparkSession, folder: str, files: str) -> tuple[str, Da
     """Run a study of `folder` and record its folder and the files it was trained on."""
     out = new_run_dir(spark, "delay-study")
     summary = run_study(spark, flight_lines(spark, folder), out)
-    record = spark.createDataFrame([(files, out)], "files string, path string").withColumn("finished", F.current_timestamp())
+    record = spark.createDataFrame([(folder.rstrip("/"), files, out)], "folder string, files string, path string").withColumn("finished", F.current_timestamp())
     record.coalesce(1).write.mode("append").parquet(_studies(spark))
     return out, summary
 
 
+def _newest_study(spark: SparkSession, condition: Column) -> str | None:
+    studies = read_if_written(spark, _studies(spark), _STUDY_RECORD)
+    newest = None if studies is None else studies.where(condition).orderBy(F.desc("finished")).first()
+    return newest and newest["path"]
+
+
 def study_for(spark: SparkSession, folder: str) -> str:
     """Folder of the newest finished study of the landing files in `folder`, running one if there is none."""
     files = _landed_files(spark, folder)
-    studies = read_if_written(spark, _studies(spark), _STUDY_RECORD)
-    newest = None if studies is None else studies.where(F.col("files") == files).orderBy(F.desc("finished")).first()
-    return newest["path"] if newest else _run_recorded(spark, folder, files)[0]
+    return _newest_study(spark, F.col("files") == files) or _run_recorded(spark, folder, files)[0]
+
+
+def saved_model(spark: SparkSession, folder: str) -> str:
+    """Path of the model that the newest study of `folder` saved, whatever has landed since.
+
+    Scoring jobs use it, so that new files are scored and never trained on. A study runs only if none was ever finished.
+    """
+    return (_newest_study(spark, F.col("folder") == folder.rstrip("/")) or study_for(spark, folder)) + "/model"
 
 
 # Jobs over one folder of landing tables -------------------------------------------------
@@ -386,6 +398,18 @@ def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scored").select("file", "line_no", "_id", "label", "prediction")
 
 
+def delay_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine input fields ranked by how much their splits in the tuned tree separate delayed flights."""
+    out, dm = _study(spark, folder)
+    return tree.field_importance(spark, tree.tree_nodes(spark, dm.tree_path), dm.sizes)
+
+
+def delay_alarm_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """What the tuned tree catches and flags wrongly on the test flights at every alarm threshold."""
+    out, dm = _study(spark, folder)
+    return tree.alarm_thresholds(spark, tree.tree_nodes(spark, dm.tree_path), spark.read.parquet(f"{out}/scored"))
+
+
 def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Label-weighted F1 of the tuned tree on the test rows, and that of always predicting on time."""
     out, _ = _study(spark, folder)
@@ -434,5 +458,4 @@ def scored_delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score the test files with the saved model and vocabularies; rejects are written beside the predictions."""
-    out, _ = _study(spark, folder)
-    return batch_score(spark, flight_lines(spark, folder), f"{out}/model", new_run_dir(spark, "batch-scoring"))
+    return batch_score(spark, flight_lines(spark, folder), saved_model(spark, folder), new_run_dir(spark, "batch-scoring"))

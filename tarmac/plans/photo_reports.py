@@ -107,3 +107,8 @@ def approx_heavy_posters(spark: SparkSession, folder: str) -> DataFrame:
 def photo_time_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Photo ids with disagreeing creation times, to audit the time feed before the join."""
     return photos.time_conflicts(times(spark, folder))
+
+
+def photo_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per photo: when it was created and its posts and likes, written to a table of its own."""
+    return written(photos.photo_catalog(posts(spark, folder), times(spark, folder)), "photo-catalog")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import flight_date_from_id
 from tarmac.operators import tree
-from tarmac.plans.delay_study import fit_delay_model, load_delay_model, score_flights, study_for
+from tarmac.plans.delay_study import fit_delay_model, load_delay_model, saved_model, score_flights
 from tarmac.plans.flight_reports import flight_lines
-from tarmac.session import new_run_dir
+from tarmac.session import new_run_dir, read_if_written, shared_root
 from tarmac.sources.flight_json import flight_records
 
+PROMOTED = "folder string, path string, since timestamp"
 REPORT_SCHEMA = ("model string, model_path string, trained_before date, n_eval bigint, weighted_f1 double, "
                  "serving boolean")
 
@@ -59,6 +60,15 @@ def refresh_model(spark: SparkSession, lines: DataFrame, serving_path: str, out:
 
 
 def model_refresh_on_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain on newly landed periods and keep whichever model scores better on recent flights."""
-    serving = f"{study_for(spark, folder)}/model"
-    return refresh_model(spark, flight_lines(spark, folder), serving, new_run_dir(spark, "model-refresh"))
+    """Retrain on newly landed periods and keep whichever model scores better on recent flights.
+
+    A promoted model is recorded in the shared folder, and the next refresh starts from it.
+    """
+    promoted = read_if_written(spark, f"{shared_root(spark)}/promoted-delay-models", PROMOTED)
+    last = None if promoted is None else promoted.where(F.col("folder") == folder.rstrip("/")).orderBy(F.desc("since")).first()
+    serving = last["path"] if last else saved_model(spark, folder)
+    report = refresh_model(spark, flight_lines(spark, folder), serving, new_run_dir(spark, "model-refresh"))
+    better = report.where("serving AND model = 'candidate'").select(F.lit(folder.rstrip("/")).alias("folder"), F.col("model_path").alias("path"),
+                                                                    F.current_timestamp().alias("since"))
+    better.coalesce(1).write.mode("append").parquet(f"{shared_root(spark)}/promoted-delay-models")
+    return report

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.upsert import FlightTable
-from tarmac.plans.delay_study import study_for
+from tarmac.plans.delay_study import saved_model
 from tarmac.session import new_run_dir, read_table
 from tarmac.streaming import flights as fs
 from tarmac.streaming import posts as ps
@@ -61,7 +61,7 @@ def flight_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score streamed test-period lines with the saved model; returns the predictions."""
-    model = f"{study_for(spark, folder)}/model"
+    model = saved_model(spark, folder)
     run = new_run_dir(spark, "stream-scoring")
     fs.start_scoring(landed_stream(spark, folder, "flight_lines", run), model, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return fs.read_output(spark, f"{run}/out", "predictions", fs.PREDICTION_SCHEMA)
