@@ -2,8 +2,8 @@
 
 Counting follows the stripes pattern. Every prefix has a stripe: a counter of the words
 that follow it. Tasks fill stripes for their own texts, and Spark merges them element by
-element. A stripe is kept as one row per following word, so a prefix followed by very many words
-spreads over many tasks. The merged stripes answer all later questions: an element is the count
+element. A stripe is kept as one row per following word (the prefix and that word, written as a phrase),
+so a prefix followed by very many words spreads over many tasks. The merged stripes answer all later questions: an element is the count
 of a phrase (its prefix with one more word) and so the total of the next longer prefix, and
 the greatest element shows whether a longer phrase subsumes its prefix.
 
@@ -32,7 +32,7 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text counted at a time, and bits of the bitmap of frequent phrases.
 CHUNK_BYTES = 8_000_000
 BITS = 1 << 27
-STRIPES = "lang string, prefix string, word string, n bigint, hash bigint"
+STRIPES = "lang string, phrase string, n bigint"
 _BREAKS = bytes.maketrans(ENDS + b"\t", b"." * len(ENDS) + b" ")
 
 
@@ -48,33 +48,38 @@ def _listed(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def stripes(lang: str, text: bytes, length: int, frequent: np.ndarray | None) -> tuple[list[bytes], list[bytes], np.ndarray, np.ndarray]:
-    """Stripe elements of one text: prefixes of `length` - 1 words, following words, counts and hashes of the phrases.
+def _word_hashes(lang: str, words: Iterable[bytes]) -> np.ndarray:
+    seed = xxhash.xxh3_64_intdigest(lang)
+    return np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words], np.uint64)
+
+
+def _longer(shorter: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of the same phrases without their last word, and of that word."""
+    return shorter * np.uint64(0x9E3779B97F4A7C15) + words
+
+
+def stripes(lang: str, text: bytes, length: int, frequent: np.ndarray | None) -> tuple[list[bytes], np.ndarray]:
+    """Stripe elements of one text: phrases of `length` words (a prefix and the word after it) and their counts.
 
-    `frequent` lists the hashes of frequent phrases of one word less.
+    `frequent` is a bitmap of the frequent phrases of one word less.
     """
     numbers, words = _numbered(text)
-    seed = xxhash.xxh3_64_intdigest(lang)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))[numbers]
     size = max(len(numbers) - length + 1, 0)
-    shorter = np.zeros(len(numbers), np.uint64)
-    for i in range(length - 1):
-        shorter = shorter[:len(numbers) - i] * np.uint64(0x9E3779B97F4A7C15) + hashes[i:]
     inside = np.ones(size, bool)
     for i in range(length):
         inside &= numbers[i:i + size] != 0
     at = np.flatnonzero(inside)
     if frequent is not None:
+        hashes = _word_hashes(lang, words)[numbers]
+        shorter = reduce(lambda h, i: _longer(h[:len(numbers) - i], hashes[i:]), range(length - 1), np.zeros(len(numbers), np.uint64))
         at = at[_listed(frequent, shorter[at])]
         at = at[_listed(frequent, shorter[at + 1])]
     runs = numbers[at]
     for i in range(1, length):  # numbers of the phrases so far stay below the number of places, so the products fit
         runs = np.unique(runs * len(words) + numbers[at + i], return_inverse=True)[1]
     _, first, counts = np.unique(runs, return_index=True, return_counts=True)
-    at = at[first]
-    whole = shorter[at] * np.uint64(0x9E3779B97F4A7C15) + hashes[at + length - 1] if length > 1 else hashes[at]
-    columns = [[words[i] for i in numbers[at + k].tolist()] for k in range(length)]
-    return (list(map(b" ".join, zip(*columns[:-1]))) if length > 1 else [b""] * len(at)), columns[-1], counts, whole.view(np.int64)
+    parts = [[words[i] for i in numbers[at[first] + k].tolist()] for k in range(length)]
+    return list(map(b" ".join, zip(*parts))), counts
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -96,19 +101,28 @@ def merged_stripes(texts: DataFrame, length: int, frequent) -> DataFrame:
     """The stripes of all prefixes of `length` - 1 words, merged element by element; `texts` has lang and text."""
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _chunks(batches):
-            prefixes, words, counts, hashes = stripes(lang, text, length, frequent and frequent.value)
-            for i in range(0, len(words), 100_000):
-                part = slice(i, i + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words[part])), pa.array(prefixes[part], pa.binary()).cast(pa.string()),
-                                                  pa.array(words[part], pa.binary()).cast(pa.string()), pa.array(counts[part]), pa.array(hashes[part])],
-                                                 ["lang", "prefix", "word", "n", "hash"])
+            phrases, counts = stripes(lang, text, length, frequent and frequent.value)
+            for i in range(0, len(phrases), 100_000):
+                part = pa.array(phrases[i:i + 100_000], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), part, pa.array(counts[i:i + 100_000])], ["lang", "phrase", "n"])
+
+    return texts.mapInArrow(rows, STRIPES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _hash(lang: F.Column, phrase: F.Column) -> F.Column:
+    """The hash by which `stripes` looks a phrase up."""
+    def hashes(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+        zero = np.zeros(1, np.uint64)
+        words = ([_word_hashes(lang, [w]) for w in phrase.encode().split(b" ")] for lang, phrase in zip(langs.to_pylist(), phrases.to_pylist()))
+        return pa.array(np.array([reduce(_longer, own, zero)[0] for own in words], np.uint64).view(np.int64))
 
-    return texts.mapInArrow(rows, STRIPES).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"), F.min("hash").alias("hash"))
+    return F.arrow_udf(hashes, "bigint")(lang, phrase)
 
 
 def _bitmap(found: DataFrame):
     """A broadcast bitmap (BITS / 8 bytes) with a bit for each phrase's hash."""
     bit = F.pmod("hash", F.lit(BITS)) + 1
+    found = found.select(F.inline(F.array(F.struct(_hash(F.col("lang"), F.col("phrase")).alias("hash")))))
     parts = found.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     size = len(parts[0].bits) if parts else 4096
     whole = np.zeros((BITS // 8 // size, size), np.uint8)
@@ -125,9 +139,8 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
         if length == 1:
             merged = scratch_table(merged, "words")
             totals = merged.groupBy("lang").agg(F.sum("n").alias("total"))
-        phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word")
-        level = scratch_table(merged.filter(F.col("n") >= min_count).select("lang", phrase.alias("phrase"), F.lit(length).alias("length"), "n", "hash"), f"phrases-{length}")
-        levels.append(level.drop("hash"))
+        level = scratch_table(merged.filter(F.col("n") >= min_count).select("lang", "phrase", F.lit(length).alias("length"), "n"), f"phrases-{length}")
+        levels.append(level)
         if length < longest:
             frequent = _bitmap(level)
     return reduce(DataFrame.unionByName, levels), totals
