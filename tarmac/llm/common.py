@@ -23,6 +23,23 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_rows(docs: DataFrame, id_col: str, key: Column, verdicts: DataFrame) -> DataFrame:
+    """The rows of `docs` that `verdicts` (id, key, kept) keep, one for each id and key.
+
+    Usually ids are unique and tell which rows go, so texts are not shuffled. Only rows whose id occurs more
+    than once are compared by `key`.
+    """
+    ids = scratch_table(verdicts.groupBy("id").agg(F.count("*").alias("n"), F.count_if("kept").alias("k")).filter("n > 1 OR k = 0"), "dropped-ids")
+    single = docs.join(ids, docs[id_col].eqNullSafe(ids["id"]), "left_anti")
+    several = ids.filter("k > 0")
+    if several.isEmpty():
+        return single
+    rows = docs.join(several, docs[id_col].eqNullSafe(several["id"]), "left_semi").select(F.struct("*").alias("row"), F.col(id_col).alias("id"), key.alias("key"))
+    stay = verdicts.filter("kept").select("id", "key").distinct()
+    stay = rows.join(stay, rows["id"].eqNullSafe(stay["id"]) & (rows["key"] == stay["key"]), "left_semi")
+    return single.unionByName(stay.dropDuplicates(["id", "key"]).select("row.*"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays."""
     return F.translate(text, UPPER, LOWER)

@@ -4,24 +4,26 @@ The index maps a 63-bit key of each normalised text to the groups of equal texts
 A directory over the top bits of the key decides which bucket holds a key: a
 bucket with more keys than its capacity is split by doubling the directory there,
 so a crowded region gets more buckets and a sparse one stays whole. Buckets are
-consecutive key ranges; each owner task sorts and chains the keys of its ranges.
+consecutive key ranges, and each range has an owner task.
 
-Keys only propose. Rows that share a key are grouped by the bytes of their text, so
-texts that collide form separate groups in the key's chain. Copies are folded
-together before each shuffle, so a text that makes up a third of all rows moves
-once per input task.
+Keys only propose. The owner of a key puts its texts into a chain and compares each text with the one before
+it, byte by byte. Equal texts are one link of the chain, and texts that only collide are links of their own.
+Copies are first folded together in a fixed number of parts, so the owner of a text that makes
+up a third of all rows gets a few rows of it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tarmac.llm.common import ascii_lower, scratch_table
+from tarmac.llm.common import ascii_lower, kept_rows, scratch_table
 from tarmac.session import read_table
 
 KEY_BITS = 63
 #: The directory can double this often: at most 65,536 slots.
 MAX_DEPTH = 16
+#: Parts in which the copies of one text are folded before they reach their owner.
+PARTS = 32
 
 
 def _key(text: Column, key_bits: int) -> Column:
@@ -65,16 +67,17 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = scratch_table(entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "dedup-keys")
 
     texts = docs.select(F.col(id_col).alias("id"), text.alias("t")).withColumn("key", _key(F.col("t"), key_bits))
-    same_bytes = (texts.join(shared, "key", "left_semi")
-                  .groupBy("key", "t").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-                  .select("key", F.sha2(F.col("t").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size"))
-
+    folded = (texts.join(shared, "key", "left_semi").groupBy(F.pmod(F.hash("id"), F.lit(PARTS)).alias("part"), "key", "t")
+              .agg(F.max("id").alias("keep_id"), F.count("*").alias("n")))
     slot = F.shiftright("key", key_bits - min(MAX_DEPTH, key_bits))
-    chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
+    owned = folded.withColumn("slot", slot).join(bucket_directory(shared, capacity, key_bits), "slot").repartitionByRange("bucket", "key")
+    chain = Window.partitionBy("bucket", "key").orderBy("t")
+    new_link = F.when(F.col("t") == F.lag("t").over(chain), 0).otherwise(1)
+    linked = owned.withColumn("new", new_link).withColumn("link", F.sum("new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
     index = scratch_table(
-        same_bytes.withColumn("slot", slot).join(bucket_directory(shared, capacity, key_bits), "slot")
-        .repartitionByRange("bucket", "key").withColumn("link", F.row_number().over(chain))
-        .select("bucket", "key", "link", "text_sha256", "keep_id", "group_size"), "dedup-index")
+        linked.withColumn("text_sha256", F.when(F.col("new") == 1, F.sha2(F.col("t").cast("binary"), 256)))
+        .groupBy("bucket", "key", "link").agg(F.max("text_sha256").alias("text_sha256"), F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size")),
+        "dedup-index")
     grouped = entries.join(index, ["key", "text_sha256"], "left")
     return grouped.select("id", "text_sha256",
                           F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
@@ -82,10 +85,10 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with one row of each group of equal texts, in its own columns."""
-    gone = copy_groups(docs, id_col, text_col).filter(~F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias("_gone"))
-    gone = scratch_table(gone, "dedup-gone")
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    """`docs` with one row of each group of equal texts, in its own columns; also when a row with its id and text occurs twice."""
+    groups = copy_groups(docs, id_col, text_col).select("id", F.col("text_sha256").alias("key"), F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
+    key = F.sha2(ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary"), 256)
+    return kept_rows(docs, id_col, key, scratch_table(groups, "dedup-groups"))
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
-from tarmac.llm.common import LOWER, UPPER, WORD, scratch_table
+from tarmac.llm.common import LOWER, UPPER, WORD, kept_rows, scratch_table
 from tarmac.session import read_table, spread
 
 WORDS, ASCII_LOWER = re.compile(WORD), str.maketrans(UPPER, LOWER)
@@ -224,10 +224,13 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with one text of each component, that of the smallest id, in its own columns."""
-    gone = near_groups(docs, size, percent, id_col, text_col).filter("id <> component_id").select(F.col("id").alias("_gone"))
-    gone = scratch_table(gone, "near-gone")
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    """`docs` with one row of each component, that of the smallest id, in its own columns; also when a row with that id occurs twice.
+
+    A text without words is a component of its own. An empty table gives an empty result.
+    """
+    groups = near_groups(docs, size, percent, id_col, text_col)
+    groups = groups.select("id", F.lit("").alias("key"), F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return kept_rows(docs, id_col, F.lit(""), scratch_table(groups, "near-verdicts"))
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tarmac.llm.common import fold, labelled_sample, logistic, scratch_table
 from tarmac.session import read_table, spread
 
 WORD = regex.compile(r"[\p{L}\p{M}]+")
-SHORTEST, LONGEST = 4, 12
+SHORTEST = 4
 #: Beginnings of fewer letters must match exactly.
 FUZZY_FROM = 6
 #: Ends a term that is a whole word. Such terms may be misspelled from SHORTEST letters on.
@@ -234,21 +234,22 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter(), Counter()
         for text, label in zip(batch["text"], batch["label"]):
-            words = set(WORD.findall(text.as_py().lower()))
-            seen = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
-            seen |= {w + END for w in words if 1 < len(w) <= LONGEST}
+            words = {w for w in WORD.findall(text.as_py().lower()) if len(w) <= LONGEST_KEPT}
+            seen = {w[:n] for w in words for n in range(SHORTEST, len(w) + 1)}
+            seen |= {w + END for w in words if len(w) > 1}
             counts[int(label.as_py())].update(seen | {""})
         terms = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()), "clean": pa.array([counts[0][t] for t in terms], pa.int64()),
                                           "toxic": pa.array([counts[1][t] for t in terms], pa.int64())})
 
 
-def learn_lexicon(examples: DataFrame, min_evidence: float = 16.0, min_precision: float = 0.6, max_terms: int = 5000) -> list[str]:
+def learn_lexicon(examples: DataFrame, min_evidence: float = 16.0, min_precision: float = 0.6) -> list[str]:
     """Word beginnings, and whole words followed by END, that mark toxic texts, from rows of (text, label).
 
     Evidence is the log-likelihood ratio of a term's use in toxic texts against
     its use in all. Of nested beginnings, the best one stays. Whole words are added
-    where no beginning long enough to be misspelled covers them. At most `max_terms` of each reach the driver.
+    where no beginning long enough to be misspelled covers them. The terms reach the driver. Each needs several examples
+    as evidence, so a bounded sample of examples bounds them too.
     """
     counts = scratch_table(examples.mapInArrow(_beginnings, "term string, clean bigint, toxic bigint")
                            .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxic-terms")
@@ -263,16 +264,16 @@ def learn_lexicon(examples: DataFrame, min_evidence: float = 16.0, min_precision
               .orderBy(F.desc("evidence"), F.length("term").desc(), "term"))
     chosen: list[str] = []
     taken: set[str] = set()
-    for term in (row.term for row in strong.filter("NOT whole").limit(max_terms).select("term").collect()):
+    for term in (row.term for row in strong.filter("NOT whole").select("term").collect()):
         if term not in taken and not any(term[:i] in chosen for i in range(SHORTEST, len(term))):
             chosen.append(term)
             taken.update(term[:i] for i in range(SHORTEST, len(term) + 1))
     long = {term for term in chosen if len(term) >= FUZZY_FROM}
-    words = (row.term for row in strong.filter("whole").limit(max_terms).select("term").collect())
+    words = (row.term for row in strong.filter("whole").select("term").collect())
     return chosen + [word for word in words if not any(word[:i] in long for i in range(FUZZY_FROM, len(word)))]
 
 
-def ordinary_words(examples: DataFrame, terms: list[str], min_precision: float = 0.6, max_words: int = 100_000) -> list[str]:
+def ordinary_words(examples: DataFrame, terms: list[str], min_precision: float = 0.6) -> list[str]:
     """Words one edit from a term that are no misspellings, as "crown" beside "clown", from rows of (text, label).
 
     At least two clean texts have such a word, and too few of the texts that have it are toxic.
@@ -290,7 +291,7 @@ def ordinary_words(examples: DataFrame, terms: list[str], min_precision: float =
               .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
     clean = F.col("n") - F.col("toxic")
     return [row.word for row in counts.filter((clean >= 2) & (F.col("toxic") < min_precision * F.col("n")))
-            .orderBy(clean.desc(), "word").limit(max_words).select("word").collect()]
+            .orderBy(clean.desc(), "word").select("word").collect()]
 
 
 _SCORERS: dict[tuple[tuple[str, ...], tuple[str, ...]], Scorer] = {}

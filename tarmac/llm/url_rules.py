@@ -85,13 +85,13 @@ def judge(pages: DataFrame, url_col: str = "url", rules: Sequence[tuple[str, str
     mined = (parts.filter("given IS NULL").select("url", "tokens", F.explode("tokens").alias("index_token"))
              .join(index, "index_token").filter(F.size(F.array_except("antecedent", "tokens")) == 0)
              .groupBy("url").agg(F.max(F.struct("confidence", F.size("antecedent").alias("n"), "support", "verdict"))["verdict"]
-                                 .alias("_mined")))
-    host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
-    out = pages.join(mined.withColumnRenamed("url", "_url"), F.col(url_col) == F.col("_url"), "left")
+                                 .alias("mined")))
+    host, path = host_of(pages[url_col]), path_of(pages[url_col])
+    out = pages.join(mined, pages[url_col].cast("string") == mined["url"], "left")
     given = matching_rule(host, path, rules)
     values = {"host": host, "path": path, "rule": given["rule"],
-              "verdict": F.coalesce(given["verdict"], F.col("_mined"), F.lit(default))}
-    return out.select(*[c for c in pages.columns if c not in values], *[v.alias(k) for k, v in values.items()])
+              "verdict": F.coalesce(given["verdict"], mined["mined"], F.lit(default))}
+    return out.select(*[pages[c] for c in pages.columns if c not in values], *[v.alias(k) for k, v in values.items()])
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm import archives, bpe, exact_dedup, line_rules, mixing, near_dedup, toxicity, url_rules
@@ -28,6 +29,26 @@ def test_exact_groups_with_colliding_keys(spark):
     assert exact_dedup.copy_groups(docs.limit(0)).count() == 0
 
 
+def test_clashing_columns_and_repeated_rows_leave_one_row_each(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "a b", 5), (1, "a b", 5), (1, "other", 6), (2, "A b", 7), (3, base, 8), (4, base + " x", 9), (4, base + " x", 9), (3, base, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _gone int").withColumn("id", F.lit(0)).withColumn("source", F.lit("s"))
+    got = exact_dedup.drop_copies(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, "other"), (2, "A b"), (3, base), (4, base + " x")]
+    near = near_dedup.drop_near_copies(docs.filter("doc_id > 2"))
+    assert [(r.doc_id, r.text) for r in near.collect()] == [(3, base)] and near.columns == docs.columns
+    pages = spark.createDataFrame([("http://x.com/", 1, 2, 3)], "url string, _url int, _mined int, mined int")
+    assert url_rules.judge(pages).select("_url", "_mined", "mined", "host").first() == (1, 2, 3, "x.com")
+
+
+def test_long_terms_are_learned_whole(spark):
+    # An insult made up for this test; the clean word shares its first 12 letters.
+    examples = spark.createDataFrame([(f"you blatherskitexx {i}", 1.0) for i in range(60)] + [("a blatherskiteyy", 0.0)] * 60, "text string, label double")
+    terms = toxicity.learn_lexicon(examples)
+    assert any("blatherskitexx".startswith(t) and len(t) > 13 for t in terms) and not any("blatherskiteyy".startswith(t) for t in terms)
+
+
 def exact_dedup_key(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
 
