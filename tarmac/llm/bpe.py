@@ -37,7 +37,7 @@ NO_MERGE = (NEVER, -1)
 #: Bytes beyond which a word is merged with a heap.
 LONG_WORD = 200
 #: Words remembered per Python worker, and characters split at a time; both only bound memory.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 CHUNK_CHARS = 1_000_000
 
 
@@ -320,13 +320,17 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.int32), *rows]), np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
 
 
-def _texts(vocabulary, ids: np.ndarray | pa.Array, starts: np.ndarray) -> pa.Array:
+def _texts(vocabulary, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The texts that ids stand for; bytes that are no UTF-8 become U+FFFD."""
     tokens = pa.array([token or b"" for token in vocabulary.value.tokens], pa.large_binary())
-    found = tokens.take(pa.array(ids))  # its buffer holds the bytes of all tokens in order
-    at = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())]).astype(np.int64)[starts].tolist()
-    data = memoryview(found.buffers()[2] or b"")
-    return pa.array([str(data[i:j], "utf-8", "replace") for i, j in zip(at, at[1:])], pa.string())
+    texts: list[str] = []
+    rows = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(ids), CHUNK_CHARS)), len(starts) - 1)).tolist()
+    for first, last in zip([0, *rows], rows):  # some rows at a time: the offsets of all tokens would take more memory than the texts
+        found = tokens.take(pa.array(ids[starts[first]:starts[last]]))  # its buffer holds the bytes of these tokens in order
+        at = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())]).astype(np.int64)[starts[first:last + 1] - starts[first]].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        texts += [str(data[i:j], "utf-8", "replace") for i, j in zip(at, at[1:])]
+    return pa.array(texts, pa.string())
 
 
 def encode(vocabulary, text: Column) -> Column:
@@ -341,7 +345,7 @@ def encode(vocabulary, text: Column) -> Column:
 def decode(vocabulary, ids: Column) -> Column:
     """The text of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD. NULL gives an empty text."""
     def text(rows: pa.Array) -> pa.Array:
-        return _texts(vocabulary, rows.flatten(), np.cumsum([0, *(n or 0 for n in rows.value_lengths().to_pylist())]))
+        return _texts(vocabulary, rows.flatten().to_numpy(), np.cumsum([0, *(n or 0 for n in rows.value_lengths().to_pylist())]))
 
     return F.arrow_udf(text, "string")(ids)
 

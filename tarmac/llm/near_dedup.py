@@ -36,7 +36,7 @@ HASHES = TREES * (REGION + ORDER)
 NEIGHBOURS = 3
 #: Shingles of a loose group that one task compares (some 100 MB).
 GROUP_SHINGLES = 4_000_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 _numbers = np.random.default_rng(20)
 _FACTORS = _numbers.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
