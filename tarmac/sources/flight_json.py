@@ -84,6 +84,14 @@ def _one_object(line: Column) -> Column:
     return (F.coalesce(F.size(elements), F.lit(0)) == 1) & member[_CORRUPT].isNull()
 
 
+def _as_written(name: str, value: Column) -> Column:
+    """A text field whose member is a JSON number, as written in the line: Spark's reader gives `12.50` as `12.5`."""
+    number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    written = F.regexp_extract("line", rf'"{name}"\s*:\s*{number}\s*[,}}]', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^-?[0-9][0-9.E+-]*$") & (written != "") & same, written).otherwise(value)
+
+
 def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no", "received_at")) -> DataFrame:
     """Parse landing rows into flight records.
 
@@ -124,6 +132,8 @@ def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file", "line_
         if kind == "double":
             quoted_special = F.col(f"_r.{name}").isin(*QUOTED_SPECIAL_DOUBLES)
             value = F.when(quoted_special, F.lit(None).cast("double")).otherwise(value)
+        if kind == "string":
+            value = _as_written(name, value)
         value = F.when(~F.col("_not_json"), value)
         fields.append(value.alias(name))
         if kind != "string":

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_df, plan_text
 from json_model import FIELDS, parse_line, same
-from tarmac.sources.flight_json import flight_quarantine, parse_flight_lines
+from tarmac.sources.flight_json import flight_quarantine, flight_records, parse_flight_lines
 
 FULL = ('{"_id":"AB_2017-01-05_XXA_XXB_1","dofW":4,"carrier":"AB","origin":"XXA","dest":"XXB","crsdephour":7,'
         '"crsdeptime":705.0,"depdelay":12.0,"crsarrtime":915.0,"arrdelay":3.0,"crselapsedtime":130.0,"dist":700.0}')
@@ -111,3 +111,10 @@ def test_scan_keeps_every_line_and_plans_no_python(spark):
     plan = plan_text(parsed)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert parsed.where(F.col("_id").isNull()).count() == 9
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    texts = ["12.50", "1e3", "-0", "7", "1.0E+2", "123456789012345678901234567890", "0.10"]
+    lines = [(f"f{i}", i, f'{{"_id": {t} ,"carrier":{t}, "origin":"{t}","dest":true}}', None) for i, t in enumerate(texts)]
+    rows = flight_records(lines_df(spark, lines)).orderBy("line_no").collect()
+    assert [(r._id, r.carrier, r.origin, r.dest) for r in rows] == [(t, t, t, "true") for t in texts]
