@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import joins, photos
+from tarmac.operators import joins, photos, shared_photos
 from tarmac.operators.sketches import heavy_hitters
 from tarmac.session import new_run_dir, read_table, written
 from tarmac.sources.delimited import DROP, FAIL, parse_posts, parse_times, post_quarantine, time_quarantine
@@ -112,3 +112,8 @@ def photo_time_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def photo_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One record per photo: when it was created and its posts and likes, written to a table of its own."""
     return written(photos.photo_catalog(posts(spark, folder), times(spark, folder)), "photo-catalog")
+
+
+def accounts_sharing_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of accounts with at least three photos in common, to uncover reposting rings."""
+    return shared_photos.sharing_pairs(shared_photos.user_photos(posts(spark, folder)))

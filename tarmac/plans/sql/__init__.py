@@ -15,6 +15,7 @@ from importlib import resources
 _PHOTO_JOBS = {
     "photo_likes_join", "post_line_quarantine", "photo_time_quarantine", "orphan_photo_keys", "join_key_fanout",
     "likes_by_filter", "filter_share", "top_liked_photos", "posts_per_user", "likes_by_created_day", "photo_time_conflicts", "photo_catalog",
+    "accounts_sharing_photos",
 }
 # Jobs over the feature vectors, and the rows they encode.
 _VECTOR_ROWS = {

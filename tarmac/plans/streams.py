@@ -26,7 +26,7 @@ def landed_stream(spark: SparkSession, folder: str, name: str, run: str, schema:
     cores = spark.sparkContext.defaultParallelism
     source, lines = f"{folder.rstrip('/')}/{name}.parquet*", read_table(spark, folder, name)
     if lines.rdd.getNumPartitions() < 4 * cores:
-        source = f"{run}/landing"
+        source = f"{run}/landing-{name}"
         lines.repartition(4 * cores).write.parquet(source)
     return fs.line_stream(spark, source, schema, max_files_per_trigger=cores)
 
@@ -74,3 +74,17 @@ def post_stream_join(spark: SparkSession, folder: str) -> DataFrame:
     ps.start_post_join(posts, read_table(spark, folder, "photo_time_lines"), f"{run}/out",
                        f"{run}/checkpoint").awaitTermination()
     return fs.read_output(spark, f"{run}/out", "joined", ps.JOINED_SCHEMA)
+
+
+def photo_join_both_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream posts and photo times alike, set malformed lines of both aside, and return the joined rows."""
+    run = new_run_dir(spark, "stream-photo-join")
+    posts, times = (landed_stream(spark, folder, name, run, ps.POST_LINES_SCHEMA) for name in ("post_lines", "photo_time_lines"))
+    queries = [
+        ps.start_two_sided_join(posts, times, f"{run}/out", f"{run}/checkpoint"),
+        ps.start_line_quarantine(posts, "posts", f"{run}/bad-posts", f"{run}/bad-posts-checkpoint"),
+        ps.start_line_quarantine(times, "times", f"{run}/bad-times", f"{run}/bad-times-checkpoint"),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    return ps.two_sided_rows(spark, f"{run}/out")

@@ -68,9 +68,14 @@ class BatchSink:
         self._last[query] = batch_id
         return True
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        """All committed batches of one output."""
-        paths = [f"{self.root}/{name}/{a}" for a in self.attempts()]
+    def newest_query(self) -> str | None:
+        """The query that committed last, or None where nothing is committed."""
+        last = self._log().agg(F.max_by("query", "commit")).first()
+        return last[0]
+
+    def read(self, name: str, schema: str, query: str | None = None) -> DataFrame:
+        """All committed batches of one output, of one query or of all."""
+        paths = [f"{self.root}/{name}/{a}" for a in self.attempts(query)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -140,3 +140,39 @@ def test_posts_are_joined_after_a_new_checkpoint(spark, workdir):
         ps.start_post_join(fs.line_stream(spark, f"{workdir}/landing{i}", ps.POST_LINES_SCHEMA), times, f"{workdir}/out", f"{workdir}/ck{i}").awaitTermination()
     got = fs.read_output(spark, f"{workdir}/out", "joined", ps.JOINED_SCHEMA).collect()
     assert sorted(map(tuple, got)) == [("1", "a", "5"), ("2", "b", "5")]
+
+
+def test_posts_and_times_join_in_any_order_of_landing(spark, workdir):
+    # Post and time lines made up for this test; id 1 has repeated lines on both sides.
+    posts = [("p1.csv", 1, "u,1,f,5"), ("p1.csv", 2, "u,1,f,5"), ("p2.csv", 1, "u,2,f,6"), ("p2.csv", 2, "u,3,f,"), ("p3.csv", 1, "u,,f,1"), ("p3.csv", 2, "u,1,f,9")]
+    times = [("t1.csv", 1, "1,a"), ("t1.csv", 2, "1,a"), ("t2.csv", 1, "2,b"), ("t2.csv", 2, "3,c"), ("t3.csv", 1, ",d"), ("t3.csv", 2, "4")]
+    expected = sorted([("1", "a", "5")] * 4 + [("1", "a", "9")] * 2 + [("2", "b", "6"), ("", "d", "1")])
+    orders = {"posts-first": ["p1", "p2", "p3", "t1", "t2", "t3"], "times-first": ["t3", "t2", "t1", "p3", "p2", "p1"], "mixed": ["p2", "t1", "p1", "t2", "t3", "p3"]}
+    for name, order in orders.items():
+        root = f"{workdir}/{name}"
+        for side in "pt":
+            lines_df(spark, [], with_time=False).write.parquet(f"{root}/{side}")
+
+        def run(checkpoint):  # every start goes on from the checkpoint
+            sides = [fs.line_stream(spark, f"{root}/{side}", ps.POST_LINES_SCHEMA) for side in "pt"]
+            ps.start_two_sided_join(*sides, f"{root}/out", f"{root}/{checkpoint}").awaitTermination()
+            return sorted(map(tuple, ps.two_sided_rows(spark, f"{root}/out").collect()))
+
+        for step, file in enumerate(order):
+            lines_df(spark, [r for r in posts + times if r[0] == f"{file}.csv"], with_time=False).coalesce(1).write.mode("append").parquet(f"{root}/{file[0]}")
+            if step % 2:
+                got = run("ck")
+        assert got == expected and run("ck") == expected
+        if name == "mixed":  # a replaced checkpoint reads both feeds again, and its rows take over
+            assert run("new-ck") == expected
+
+
+def test_malformed_lines_of_both_photo_feeds_are_set_aside(spark, workdir):
+    lines = {"posts": ["u,1,f,5", "u,1", "u,1,f,"], "times": ["1,a", "1", "1,"]}
+    for kind, texts in lines.items():
+        lines_df(spark, [("x.csv", i, t) for i, t in enumerate(texts)], with_time=False).write.parquet(f"{workdir}/{kind}")
+        for _ in range(2):
+            stream = fs.line_stream(spark, f"{workdir}/{kind}", ps.POST_LINES_SCHEMA)
+            ps.start_line_quarantine(stream, kind, f"{workdir}/{kind}-out", f"{workdir}/{kind}-ck").awaitTermination()
+        got = fs.read_output(spark, f"{workdir}/{kind}-out", "quarantine", fs.QUARANTINE_SCHEMA).collect()
+        assert sorted((r.line_no, r.reason) for r in got) == [(1, "too_few_fields"), (2, "empty_likes" if kind == "posts" else "empty_time")]
