@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import delay_study, flight_reports, flight_tables, ingest, model_service, photo_reports, refresh, streams
+from tarmac.plans import delay_study, flight_reports, flight_tables, ingest, model_comparison, model_service, photo_reports, refresh, streams
 
-_MODULES = (flight_reports, flight_tables, delay_study, model_service, photo_reports, ingest, streams, refresh)
+_MODULES = (flight_reports, flight_tables, delay_study, model_comparison, model_service, photo_reports, ingest, streams, refresh)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

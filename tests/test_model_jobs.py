@@ -10,7 +10,7 @@ from compare import duckdb_rows
 from tarmac.plans import delay_study as ds
 from tarmac.plans import flight_reports as fr
 from tarmac.plans import photo_reports as pr
-from tarmac.plans import refresh
+from tarmac.plans import model_comparison, refresh
 from tarmac.plans.sql import reference_sql
 
 
@@ -158,3 +158,21 @@ def test_batch_scoring_rejects_cover_the_rest(spark, folder, workdir):
     assert {r["reason"] for r in rejects.select("reason").distinct().collect()} <= {"ineligible", "unseen_category"}
     unseen = duckdb_rows(folder, f"SELECT sum(n_rows) FROM ({reference_sql('unseen_test_categories')})")[1][0][0]
     assert rejects.where(F.col("reason") == "unseen_category").count() <= unseen
+
+
+def test_models_are_compared_on_the_same_flights(spark, folder):
+    rows = {r["model"]: r for r in model_comparison.delay_model_comparison(spark, folder).collect()}
+    assert sorted(rows) == ["boosted", "forest", "logistic", "tree", "tree_history"]
+    assert all(0.0 < r["cv_f1"] <= 1.0 and 0.0 < r["test_f1"] <= 1.0 for r in rows.values())
+    best = max(sorted(rows), key=lambda name: rows[name]["cv_f1"])
+    assert [name for name, r in rows.items() if r["is_best"]] == [best]
+    tuned = ds.cross_validate_depth(spark, folder).where("is_best").first()["mean_f1"]
+    assert rows["tree"]["cv_f1"] == tuned and rows["tree"]["test_f1"] == ds.weighted_f1(spark, folder).first()["weighted_f1"]
+
+
+def test_delay_rates_are_added_as_inputs(spark):
+    vectors = spark.createDataFrame([("a", [1.0]), ("b", [2.0]), ("c", [3.0])], "_id string, features array<double>")
+    columns = "_id string, " + ", ".join(f"{name}_{part} bigint" for name in ("carrier", "origin", "route") for part in ("flights", "delayed"))
+    history = spark.createDataFrame([("a", 4, 1, 2, 1, 0, 0), ("b", 0, 0, 1, 1, 5, 1)], columns)
+    got = {r._id: r.features for r in model_comparison.with_delay_rates(vectors, history).collect()}
+    assert got == {"a": [1.0, 0.25, 0.5, 0.0], "b": [2.0, 0.0, 1.0, 0.2], "c": [3.0, 0.0, 0.0, 0.0]}
