@@ -129,7 +129,10 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_
 
 
 def reject_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that score at least `threshold`, with their own columns."""
+    """The rows of `docs` that score at least `threshold`, with their own columns, whatever their names.
+
+    NULL and empty texts are scored like blank ones, repeated rows are judged alike, and an empty table stays empty.
+    """
     scored = spread(docs).select(F.struct("*").alias("row"), text_statistics(F.col(text_col)).alias("stats"))
     return scored.filter(model.score("stats") >= threshold).select("row.*")
 
@@ -137,7 +140,8 @@ def reject_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float =
 def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score (0 to 1), predicted (1 from 0.7 on).
 
-    Ids whose CRC-32 leaves remainder 2 modulo 4 are held out of training.
+    Ids whose CRC-32 leaves remainder 2 modulo 4 are held out of training. Every row gets a score, also one
+    with a NULL or empty text. An empty table gives an empty result.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = train(docs, read_table(spark, folder, "labels"), usable=fold(F.col("_id"), 4) != 2)

@@ -333,6 +333,7 @@ def scored_toxicity(spark: SparkSession, folder: str, max_rows: int = 20_000) ->
     """Toxicity of every document: doc_id, held_out, score (0 to 1), predicted (1 from 0.7 on).
 
     Ids whose CRC-32 leaves remainder 1 modulo 3 are held out of training, which uses at most `max_rows` texts.
+    Every row gets a score, also one with a NULL or empty text. An empty table gives an empty result.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     usable = fold(F.col("_id"), 3) != 1
