@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids per document, and whether they decode to the text again. A NULL text has none."""
     texts = spread(docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")))
-    encoded = texts.select("*", F.inline(bpe.round_trip(bpe.load(spark), F.col("text"))))
+    encoded = bpe.round_trip(bpe.load(spark), texts)
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.col("text")).alias("lossless"))
 

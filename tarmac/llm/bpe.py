@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tarmac.session import read_table, spread
 
@@ -38,7 +39,7 @@ NO_MERGE = (NEVER, -1)
 LONG_WORD = 200
 #: Words remembered per Python worker, and characters split at a time; both only bound memory.
 CACHED_WORDS = 300_000
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -350,18 +351,31 @@ def decode(vocabulary, ids: Column) -> Column:
     return F.arrow_udf(text, "string")(ids)
 
 
-def round_trip(vocabulary, text: Column) -> Column:
-    """A one-element array with the token_ids of a text and the text decoded from them, for use with `inline`.
+def _parts(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts of about CHUNK_CHARS bytes of text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    full = np.searchsorted(sizes, np.arange(CHUNK_CHARS, sizes[-1] if len(sizes) else 0, CHUNK_CHARS)) + 1
+    ends = np.unique(np.append(full, len(sizes))).tolist()
+    for first, last in zip([0, *ends], ends):
+        yield batch.slice(first, last - first)
 
-    One Python function does both, so a task holds one copy of the vocabulary. Outside
-    `inline`, Spark would run it once for each field that is read.
-    """
-    def both(texts: pa.Array) -> pa.Array:
-        flat, starts = _flat(list(_worker(Encoder, vocabulary).encode(x.as_py() for x in texts)))
+
+def encoded_batches(vocabulary, batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """Batches with token_ids and the text decoded from them, some rows at a time: a worker never holds the ids of a whole batch."""
+    encoder = _worker(Encoder, vocabulary)
+    for part in chain.from_iterable(_parts(batch, text_col) for batch in batches):
+        flat, starts = _flat(list(encoder.encode(x.as_py() for x in part[text_col])))
         ids = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat))
-        return pa.StructArray.from_arrays([ids, _texts(vocabulary, flat, starts)], ["token_ids", "decoded"])
+        yield pa.RecordBatch.from_arrays([*part.columns, ids, _texts(vocabulary, flat, starts)], names=[*part.schema.names, "token_ids", "decoded"])
 
-    return F.array(F.arrow_udf(both, "struct<token_ids:array<int>,decoded:string>")(text))
+
+def round_trip(vocabulary, rows: DataFrame, text_col: str = "text") -> DataFrame:
+    """`rows` with the token_ids of a text column and the text decoded from them; NULL counts as empty.
+
+    One Python function does both, so a task holds one copy of the vocabulary.
+    """
+    schema = StructType([*rows.schema, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return rows.mapInArrow(lambda batches: encoded_batches(vocabulary, batches, text_col), schema)
 
 
 def count_tokens(vocabulary, text: Column) -> Column:
@@ -380,7 +394,7 @@ def encode_documents(docs: DataFrame, file: str | None = None, id_col: str = "do
     decoded_sha256. Repeated rows stay; an empty table gives an empty result.
     """
     texts = spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    encoded = texts.select("id", F.inline(round_trip(load(docs.sparkSession, file), F.col("text"))))
+    encoded = round_trip(load(docs.sparkSession, file), texts)
     return encoded.select(
         F.col("id").alias(id_col), F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -6,8 +6,10 @@ import io
 import os
 import random
 import re
+import types
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -103,6 +105,17 @@ def test_encoding_and_decoding_give_the_digests_of_the_library(spark):
     assert [r[0] for r in both] == [t or "" for t in texts]
 
 
+def test_large_batches_are_encoded_some_rows_at_a_time(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_CHARS", 1000)
+    texts = [None, "", "a long word " * 200, *(f"row {i} of many" for i in range(500)), None]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    parts = list(bpe.encoded_batches(types.SimpleNamespace(value=vocabulary), iter([batch, batch.slice(0, 0)]), "text"))
+    assert max(p.num_rows for p in parts) < 100
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["id"] for r in rows] == list(range(len(texts))) and [r["decoded"] for r in rows] == [t or "" for t in texts]
+    assert [r["token_ids"] for r in rows] == [ids.tolist() for ids in bpe.Encoder(vocabulary).encode(texts)]
+
+
 def test_near_groups_equal_brute_force(spark):
     base = [f"w{i}" for i in range(120)]
     rows = [" ".join(base), " ".join(base[:60] + ["new"] + base[60:]), " ".join(base[::-1]), "One two", "one TWO", "", None]
